@@ -19,4 +19,18 @@ Subpackages:
   scoring jobs.
 """
 
+import sys
+
 __version__ = "0.1.0"
+
+
+def _ship_code_by_value() -> None:
+    # Functions that run on executors (solver passes, batch scorers, model
+    # UDFs) are serialized together with this package's code, so executors
+    # need no installed copy of it.
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_code_by_value()

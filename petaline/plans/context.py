@@ -178,3 +178,41 @@ def labeled_feature_rows(t: Tables, feature_run_id: str, need_features: bool = T
         fr = fr.where(F.col("features").isNotNull())
     return fr.dropDuplicates(["row_id"])
 
+
+
+def scoring_models(t: Tables, usable_only: bool = True) -> list:
+    """Every classifier run with weights as small values, with its feature model when present.
+
+    With ``usable_only`` runs whose feature model is missing or whose width
+    does not match are left out.  The tables are small and their size is
+    checked before they are collected.
+    """
+    from petaline.operators.multi_model import ScoringModel
+    from petaline.operators.sizing import require_small
+
+    mf = require_small(model_frame(t.runs, t.feature_models, t.classifier_weights), 100_000, "the model table")
+    out = []
+    for r in mf:
+        fm = None
+        if r["degree"] is not None:
+            fm = FeatureModel(
+                input_cols=tuple(r["input_cols"]),
+                means=tuple(float(v) for v in r["means"]),
+                stds=tuple(float(v) for v in r["stds"]),
+                degree=int(r["degree"]),
+                run_id=r["feature_run_id"],
+            )
+        ok = fm is not None and r["min_width"] == r["max_width"] == r["expected_width"]
+        if usable_only and not ok:
+            continue
+        if r["min_width"] != r["max_width"]:
+            continue
+        clf = LinearClassifier(
+            labels=tuple(r["labels"]),
+            intercepts=tuple(float(v) for v in r["intercepts"]),
+            weights=tuple(tuple(float(v) for v in w) for w in r["weights"]),
+            run_id=r["run_id"],
+            feature_run_id=r["feature_run_id"],
+        )
+        out.append(ScoringModel(r["run_id"], r["feature_run_id"], fm, clf))
+    return out
