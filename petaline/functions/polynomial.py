@@ -25,19 +25,25 @@ def expansion_width(n_inputs: int, degree: int) -> int:
     return comb(n_inputs + degree, degree) - 1
 
 
-@functools.lru_cache(maxsize=64)
+_EXPONENTS: dict[tuple[int, int], tuple[tuple[int, ...], ...]] = {}
+
+
 def _exponents_up_to(n_inputs: int, degree: int) -> tuple[tuple[int, ...], ...]:
     # All exponent tuples of total degree <= degree, including the zero
     # tuple, ordered ascending by the reversed tuple.  The last input's
     # exponent is the most significant key, so recurse on the inputs
     # before it for each value of the last exponent.
-    if n_inputs == 0:
-        return ((),)
-    out: list[tuple[int, ...]] = []
-    for last in range(degree + 1):
-        for head in _exponents_up_to(n_inputs - 1, degree - last):
-            out.append(head + (last,))
-    return tuple(out)
+    key = (n_inputs, degree)
+    if key not in _EXPONENTS:
+        if n_inputs == 0:
+            _EXPONENTS[key] = ((),)
+        else:
+            out: list[tuple[int, ...]] = []
+            for last in range(degree + 1):
+                for head in _exponents_up_to(n_inputs - 1, degree - last):
+                    out.append(head + (last,))
+            _EXPONENTS[key] = tuple(out)
+    return _EXPONENTS[key]
 
 
 def monomial_exponents(n_inputs: int, degree: int) -> list[tuple[int, ...]]:
