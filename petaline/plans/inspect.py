@@ -71,8 +71,9 @@ def preview_specimens(spark: SparkSession, tables_dir: str, n: int = 20) -> Data
     are merged, so the cost stays one scan.
     """
     df = read_table(spark, tables_dir, "specimens")
-    order = [F.col(f.name).asc_nulls_first() for f in SPECIMENS_SCHEMA.fields]
-    return df.orderBy(*order).limit(n)
+    first = ["specimen_id", "loaded_at"]
+    names = first + [f.name for f in SPECIMENS_SCHEMA.fields if f.name not in first]
+    return df.orderBy(*[F.col(c).asc_nulls_first() for c in names]).limit(n)
 
 
 def assemble_measurements(
