@@ -102,8 +102,36 @@ def usable_models(t: Tables) -> DataFrame:
     )
 
 
+_RESOLVED: dict = {}
+"""Resolved models per tables folder, keyed on the model tables' modification times."""
+
+
+def _stamp(t: Tables) -> tuple:
+    from petaline.sources.datasets import modification_time
+    from petaline.sources.tables import table_path
+
+    return tuple(
+        modification_time(t.spark, table_path(t.tables_dir, n)) for n in ("runs", "feature_models", "classifier_weights")
+    )
+
+
+def _memo(key: tuple, compute):
+    full = key + (_stamp(key[1]),)
+    plain = tuple(k.tables_dir if isinstance(k, Tables) else k for k in full)
+    if plain not in _RESOLVED:
+        _RESOLVED[plain] = compute()
+    return _RESOLVED[plain]
+
+
 def default_model_run(t: Tables, degree: int = DEFAULT_DEGREE) -> str:
-    """Run id of the deployed model: best recorded F1 among usable runs, preferring ``degree``."""
+    """Run id of the deployed model: best recorded F1 among usable runs, preferring ``degree``.
+
+    Resolved once per tables folder and state of its model tables.
+    """
+    return _memo(("default", t, degree), lambda: _default_model_run(t, degree))
+
+
+def _default_model_run(t: Tables, degree: int) -> str:
     f1 = run_reports.latest_metric(t.runs, "f1_score", "f1_score")
     cand = usable_models(t).join(f1, "run_id", "left")
     row = (
@@ -142,6 +170,10 @@ class ResolvedModel:
 
 def resolve_model(t: Tables, model_run_id: str, need_finished: bool = True) -> ResolvedModel:
     """Load a classifier run and the feature model it was trained on, checking they fit."""
+    return _memo(("model", t, model_run_id, need_finished), lambda: _resolve_model(t, model_run_id, need_finished))
+
+
+def _resolve_model(t: Tables, model_run_id: str, need_finished: bool) -> ResolvedModel:
     status = run_reports.run_status(t.runs, model_run_id)
     if status is None:
         raise ValueError(f"unknown classifier run {model_run_id}")

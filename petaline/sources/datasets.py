@@ -114,3 +114,13 @@ def append_dataset(df: DataFrame, path: str, fmt: str = "parquet", partition_by:
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(f"{path}/data")
+
+
+def modification_time(spark: SparkSession, path: str) -> int | None:
+    """Modification time of ``path`` in epoch milliseconds, None when it does not exist."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return None
+    return int(fs.getFileStatus(hpath).getModificationTime())
