@@ -169,3 +169,36 @@ def inputs_by_name(names: Column, available: Sequence[str] = MEASUREMENTS) -> Co
         return branch
 
     return F.transform(names, pick)
+
+
+def with_prediction(
+    df,
+    features: FeatureModel,
+    classifier: LinearClassifier,
+    inputs: Sequence[str] | None = None,
+    output: str = "prediction",
+):
+    """``df`` with a prediction from its raw inputs; null when an input is null or NaN.
+
+    Standardized inputs, terms and scores are separate projections, so each
+    is computed once per row (an expression under a conditional branch is
+    not shared by Spark's common-subexpression elimination).
+    """
+    names = list(inputs or features.input_cols)
+    if features.width != classifier.width:
+        raise ValueError(f"feature model expands to {features.width} terms, classifier expects {classifier.width}")
+    keep = [F.col(c) for c in df.columns]
+    z_cols = [f"_z{i}" for i in range(len(names))]
+    staged = df.select(
+        *keep,
+        all_valid([F.col(c) for c in names]).alias("_ok"),
+        *[z.alias(n) for z, n in zip(features.standardized([F.col(c) for c in names]), z_cols)],
+    )
+    t_cols = [f"_t{j}" for j in range(features.width)]
+    staged = staged.select(
+        *keep, "_ok", *[t.alias(n) for t, n in zip(expand_columns([F.col(c) for c in z_cols], features.degree), t_cols)]
+    )
+    staged = staged.select(*keep, "_ok", F.array(*classifier.scores([F.col(c) for c in t_cols])).alias("_s"))
+    return staged.select(
+        *keep, F.when(F.col("_ok"), argmax_label(F.col("_s"), list(classifier.labels))).alias(output)
+    )

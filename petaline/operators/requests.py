@@ -54,23 +54,33 @@ def score_requests(requests: DataFrame, models: DataFrame, n_inputs: int = 4) ->
     )
     joined = requests.join(broadcast_if_small(usable), "model_run_id", "left")
 
-    def label_of(r: Column) -> Column:
-        z = model_standardize(r, F.col("means"), F.col("stds"))
-        terms = expand_array(z, F.col("factors"))
-        return argmax_label(model_scores(terms, F.col("intercepts"), F.col("weights")), F.col("labels"))
-
     error = (
         F.when(F.col("_known").isNull(), F.lit("unknown_model"))
         .when(F.col("rows").isNull() | (F.size("rows") == 0), F.lit("no_rows"))
         .when(F.exists("rows", lambda r: _bad_row(r, F.lit(n_inputs))), F.lit("bad_row"))
     )
-    staged = joined.withColumn("error", error)
-    return staged.select(
-        "request_id",
-        "model_run_id",
-        F.when(F.col("error").isNull(), F.transform("rows", label_of)).alias("labels"),
-        "error",
+    # Each stage is its own column: an expression inside a lambda is
+    # evaluated every time it is referenced, so standardized rows and their
+    # terms are materialized before the next stage reads them.
+    staged = (
+        joined.withColumn("error", error)
+        .withColumn(
+            "_z",
+            F.when(
+                F.col("error").isNull(),
+                F.transform("rows", lambda r: model_standardize(r, F.col("means"), F.col("stds"))),
+            ),
+        )
+        .withColumn("_t", F.transform("_z", lambda z: expand_array(z, F.col("factors"))))
+        .withColumn(
+            "labels",
+            F.transform(
+                "_t",
+                lambda t: argmax_label(model_scores(t, F.col("intercepts"), F.col("weights")), F.col("labels")),
+            ),
+        )
     )
+    return staged.select("request_id", "model_run_id", "labels", "error")
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:

@@ -33,3 +33,17 @@ def require_small(df: DataFrame, max_rows: int, what: str) -> list:
     if len(rows) > max_rows:
         raise ValueError(f"{what} has more than {max_rows} rows; refusing to collect it")
     return rows
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session can run at once.
+
+    A table stored as a single large file (one row group) scans as one task;
+    a round-robin repartition puts the per-row work on every core.  Scans that
+    already have enough partitions are returned unchanged, so large tables pay
+    no shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -20,6 +20,9 @@ from petaline.sources.tables import CLASSIFIER_EXPERIMENT, read_table
 
 DEFAULT_DEGREE = 3
 
+DATA_TABLES = ("specimens", "measurement_lines", "feature_rows", "score_requests")
+"""Tables that grow with the data; the others hold runs and models."""
+
 
 @dataclass
 class Tables:
@@ -27,7 +30,13 @@ class Tables:
     tables_dir: str
 
     def read(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.tables_dir, name)
+        """A table as a DataFrame; the large data tables are spread over all cores."""
+        df = read_table(self.spark, self.tables_dir, name)
+        if name in DATA_TABLES:
+            from petaline.operators.sizing import spread
+
+            df = spread(df)
+        return df
 
     @property
     def specimens(self) -> DataFrame:

@@ -70,7 +70,7 @@ def preview_specimens(spark: SparkSession, tables_dir: str, n: int = 20) -> Data
     A top-n sort: each task keeps its own first ``n`` rows and only those
     are merged, so the cost stays one scan.
     """
-    df = read_table(spark, tables_dir, "specimens")
+    df = Tables(spark, tables_dir).read("specimens")
     first = ["specimen_id", "loaded_at"]
     names = first + [f.name for f in SPECIMENS_SCHEMA.fields if f.name not in first]
     return df.orderBy(*[F.col(c).asc_nulls_first() for c in names]).limit(n)
@@ -80,7 +80,7 @@ def assemble_measurements(
     spark: SparkSession, tables_dir: str, input_cols: Sequence[str] = MEASUREMENTS
 ) -> DataFrame:
     """``specimen_id, loaded_at, features``: the chosen inputs of each valid specimen, in order."""
-    df = feat.valid_rows(read_table(spark, tables_dir, "specimens"), input_cols)
+    df = feat.valid_rows(Tables(spark, tables_dir).read("specimens"), input_cols)
     return feat.assemble(df, input_cols).select("specimen_id", "loaded_at", "features")
 
 
@@ -97,7 +97,7 @@ def standardize_measurements(spark: SparkSession, tables_dir: str, feature_run_i
 
 def polynomial_expand(spark: SparkSession, tables_dir: str, degree: int = 3) -> DataFrame:
     """``specimen_id, loaded_at, expanded``: all monomials of the raw measurements up to ``degree``."""
-    df = feat.valid_rows(read_table(spark, tables_dir, "specimens"))
+    df = feat.valid_rows(Tables(spark, tables_dir).read("specimens"))
     terms = expand_columns([F.col(c) for c in MEASUREMENTS], degree)
     return df.select("specimen_id", "loaded_at", F.array(*terms).alias("expanded"))
 
@@ -106,7 +106,7 @@ def scaler_statistics(
     spark: SparkSession, tables_dir: str, input_cols: Sequence[str] = MEASUREMENTS
 ) -> DataFrame:
     """``position, input_col, n_rows, mean, std`` over all valid specimens; no rows fails."""
-    df = feat.valid_rows(read_table(spark, tables_dir, "specimens"), input_cols)
+    df = feat.valid_rows(Tables(spark, tables_dir).read("specimens"), input_cols)
     stats = feat.statistics_frame(df, input_cols)
     return stats.withColumn(
         "n_rows",
@@ -118,7 +118,7 @@ def scaler_statistics(
 
 def validate_specimens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``specimen_id, loaded_at, valid, reason`` for every specimens row."""
-    df = read_table(spark, tables_dir, "specimens")
+    df = Tables(spark, tables_dir).read("specimens")
     return mark_valid(df).select("specimen_id", "loaded_at", "valid", "reason")
 
 
@@ -178,8 +178,9 @@ def score_consistency_check(spark: SparkSession, tables_dir: str, rel_tol: float
     shapes = [(int(r[0]), int(r[1])) for r in require_small(fm.select("n_inputs", "degree").distinct(), 1000, "model shapes")]
     fm = fm.withColumn("factors", factor_column(shapes, F.col("degree"), F.col("n_inputs")))
     rows = t.feature_rows.join(broadcast_if_small(fm), "feature_run_id", "left")
-    x = inputs_by_name(F.col("input_cols"))
-    rec = expand_array(model_standardize(x, F.col("means"), F.col("stds")), F.col("factors"))
+    z = model_standardize(inputs_by_name(F.col("input_cols")), F.col("means"), F.col("stds"))
+    rows = rows.withColumn("_z", z)
+    rec = expand_array(F.col("_z"), F.col("factors"))
     stored = dense_values(F.col("features"))
     diffs = F.zip_with(stored, F.col("_rec"), lambda a, b: F.abs(a - b))
     bad = F.exists(

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from petaline.functions.models import MEASUREMENTS, FeatureModel, LinearClassifier
+from petaline.functions.models import MEASUREMENTS, FeatureModel, LinearClassifier, with_prediction
 from petaline.functions.vectors import dense_values, require_width
 from petaline.operators import features as feat
 from petaline.operators.classify import train_l1_logistic
@@ -67,7 +67,7 @@ def ingest_measurement_files(
 ) -> DataFrame:
     """Parse the uploaded CSV lines into the raw specimen dataset and write it with its schema."""
     ws = Workspace.open(spark, tables_dir, root, "ingest")
-    parsed = parse_lines(read_table(spark, tables_dir, "measurement_lines"))
+    parsed = parse_lines(Tables(spark, tables_dir).read("measurement_lines"))
     path = ws.dataset("raw", "specimen_measurements")
     write_dataset(parsed, path, mode=mode)
     return read_dataset(spark, path)
@@ -116,7 +116,7 @@ def fit_feature_model(spark: SparkSession, tables_dir: str, degree: int = 3, roo
     Returns ``run_id, degree, position, input_col, mean, std, n_rows``.
     """
     ws = Workspace.open(spark, tables_dir, root, "features")
-    run_id, model = fit_features(spark, read_table(spark, tables_dir, "specimens"), ws, degree)
+    run_id, model = fit_features(spark, Tables(spark, tables_dir).read("specimens"), ws, degree)
     return _model_rows(spark, model, run_id)
 
 
@@ -319,9 +319,8 @@ def score_raw_specimens(spark: SparkSession, tables_dir: str, model_run_id: str
 
 
 def score_specimens_with(specimens: DataFrame, rm: ResolvedModel) -> DataFrame:
-    return specimens.select(
-        "specimen_id", "loaded_at", *MEASUREMENTS, "class", predict_raw(rm).alias("prediction")
-    )
+    base = specimens.select("specimen_id", "loaded_at", *MEASUREMENTS, "class")
+    return with_prediction(base, rm.feature_model, rm.classifier)
 
 
 def score_uploaded_lines(spark: SparkSession, tables_dir: str, model_run_id: str | None = None) -> DataFrame:
@@ -329,7 +328,7 @@ def score_uploaded_lines(spark: SparkSession, tables_dir: str, model_run_id: str
     t = Tables(spark, tables_dir)
     rm = _resolve(t, model_run_id)
     parsed = parse_lines(t.read("measurement_lines"))
-    return parsed.select("file_name", "line_no", *MEASUREMENTS, "class", predict_raw(rm).alias("prediction"))
+    return with_prediction(parsed, rm.feature_model, rm.classifier)
 
 
 def package_python_model(spark: SparkSession, clf: LinearClassifier, path: str) -> str:
@@ -439,7 +438,7 @@ def features_then_classifier(
 
     start = dt.datetime.now(dt.timezone.utc)
     ws = Workspace.open(spark, tables_dir, root, "training_sequence")
-    specimens = read_table(spark, tables_dir, "specimens")
+    specimens = Tables(spark, tables_dir).read("specimens")
     feature_run_id, model = fit_features(spark, specimens, ws, degree)
     path = ws.dataset("interim", "specimen_features", degree)
     write_dataset(_feature_table(specimens, model), path)
@@ -464,7 +463,7 @@ def split_fit_evaluate(
     """Split raw specimens first, fit feature statistics on the training side only, train and score."""
     from pyspark import StorageLevel
 
-    rows = specimen_training_rows(read_table(spark, tables_dir, "specimens"))
+    rows = specimen_training_rows(Tables(spark, tables_dir).read("specimens"))
     split = stratified_split(rows, specimen_key(), ["specimen_id", "loaded_at"], "class", fraction, seed).persist(
         StorageLevel.MEMORY_AND_DISK
     )

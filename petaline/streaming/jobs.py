@@ -27,10 +27,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from petaline.functions.models import MEASUREMENTS
+from petaline.functions.models import MEASUREMENTS, with_prediction
 from petaline.operators.requests import score_requests
 from petaline.operators.validate import mark_valid
-from petaline.plans.context import ResolvedModel, Tables, default_feature_run, default_model_run, predict_raw, resolve_model
+from petaline.plans.context import ResolvedModel, Tables, default_feature_run, default_model_run, resolve_model
 from petaline.plans.workspace import Workspace
 from petaline.sources.csv_lines import parse_lines
 from petaline.sources.datasets import path_exists, write_schema
@@ -89,7 +89,8 @@ def _finish(*queries: StreamingQuery) -> None:
 
 
 def scored_specimens(stream: DataFrame, rm: ResolvedModel) -> DataFrame:
-    return stream.select("specimen_id", "loaded_at", *MEASUREMENTS, "class", predict_raw(rm).alias("prediction"))
+    base = stream.select("specimen_id", "loaded_at", *MEASUREMENTS, "class")
+    return with_prediction(base, rm.feature_model, rm.classifier)
 
 
 def features_of(stream: DataFrame, rm_features) -> DataFrame:
@@ -172,7 +173,7 @@ def stream_score_uploaded_lines(
     rm = resolve_model(t, model_run_id or default_model_run(t))
     ws = Workspace.open(spark, tables_dir, root, "stream_lines")
     parsed = parse_lines(_stream(t, "measurement_lines", source_dir))
-    scored = parsed.select("file_name", "line_no", *MEASUREMENTS, "class", predict_raw(rm).alias("prediction"))
+    scored = with_prediction(parsed, rm.feature_model, rm.classifier)
     sink = f"{ws.root}/line_predictions"
     _finish(append_to(scored, sink, f"{ws.root}/checkpoints/line_predictions"))
     return spark.read.parquet(sink)
