@@ -28,7 +28,6 @@ from petaline.plans.context import (
     default_feature_run,
     default_model_run,
     labeled_feature_rows,
-    predict_raw,
     resolve_model,
 )
 from petaline.plans.workspace import Workspace
