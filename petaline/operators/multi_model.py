@@ -48,18 +48,26 @@ def _terms(z: np.ndarray, factors: Sequence[Sequence[int]]) -> np.ndarray:
     return out
 
 
-def _predict(terms: np.ndarray, clf: LinearClassifier) -> np.ndarray:
+def _predict_index(terms: np.ndarray, clf: LinearClassifier) -> np.ndarray:
+    """Index of the highest-scoring label per row (first, i.e. smallest, on ties)."""
     w = np.asarray(clf.weights)
     b = np.asarray(clf.intercepts)
-    scores = terms @ w.T + b
-    return np.asarray(clf.labels, dtype=object)[np.argmax(scores, axis=1)]
+    return np.argmax(terms @ w.T + b, axis=1)
 
 
-def _counts(run_id: str, truth: np.ndarray, pred: np.ndarray) -> pd.DataFrame:
-    frame = pd.DataFrame({"true_label": truth, "predicted_label": pred})
-    c = frame.groupby(["true_label", "predicted_label"], dropna=False).size().reset_index(name="rows")
-    c.insert(0, "run_id", run_id)
-    return c
+def _counts(run_id: str, truth_codes: np.ndarray, truth_names: np.ndarray, pred: np.ndarray, clf) -> pd.DataFrame:
+    """``(run_id, true_label, predicted_label, rows)`` of one batch, counted with bincount."""
+    n_labels = len(clf.labels)
+    pairs = np.bincount(truth_codes * n_labels + pred, minlength=len(truth_names) * n_labels)
+    hit = np.flatnonzero(pairs)
+    return pd.DataFrame(
+        {
+            "run_id": run_id,
+            "true_label": truth_names[hit // n_labels],
+            "predicted_label": np.asarray(clf.labels, dtype=object)[hit % n_labels],
+            "rows": pairs[hit].astype(np.int64),
+        }
+    )
 
 
 def confusion_from_raw(
@@ -90,14 +98,15 @@ def confusion_from_raw(
             if pdf.empty:
                 continue
             x = pdf[cols].to_numpy(dtype=np.float64)
-            truth = pdf[label_col].to_numpy(dtype=object)
+            names, codes = np.unique(pdf[label_col].to_numpy(dtype=object), return_inverse=True)
             parts = []
             for means, stds, factors, idx, ms in plans:
                 safe = np.where(stds == 0.0, 1.0, stds)
                 z = np.where(stds == 0.0, 0.0, (x[:, idx] - means) / safe)
                 terms = _terms(z, factors)
                 for m in ms:
-                    parts.append(_counts(m.run_id, truth, _predict(terms, m.classifier)))
+                    pred = _predict_index(terms, m.classifier)
+                    parts.append(_counts(m.run_id, codes, names, pred, m.classifier))
             if parts:
                 yield pd.concat(parts, ignore_index=True)
 
@@ -127,12 +136,14 @@ def confusion_from_stored(
                     continue
                 vecs = list(group[features_col])
                 widths = {len(v) for v in vecs}
-                truth = group[label_col].to_numpy(dtype=object)
+                names, codes = np.unique(group[label_col].to_numpy(dtype=object), return_inverse=True)
+                x = None
                 for m in ms:
                     if widths != {m.classifier.width}:
                         continue
-                    x = np.vstack(vecs).astype(np.float64)
-                    parts.append(_counts(m.run_id, truth, _predict(x, m.classifier)))
+                    if x is None:
+                        x = np.vstack(vecs).astype(np.float64)
+                    parts.append(_counts(m.run_id, codes, names, _predict_index(x, m.classifier), m.classifier))
             if parts:
                 yield pd.concat(parts, ignore_index=True)
 

@@ -179,15 +179,15 @@ class ResolvedModel:
 
 def resolve_model(t: Tables, model_run_id: str, need_finished: bool = True) -> ResolvedModel:
     """Load a classifier run and the feature model it was trained on, checking they fit."""
-    return _memo(("model", t, model_run_id, need_finished), lambda: _resolve_model(t, model_run_id, need_finished))
-
-
-def _resolve_model(t: Tables, model_run_id: str, need_finished: bool) -> ResolvedModel:
-    status = run_reports.run_status(t.runs, model_run_id)
+    status = _memo(("status", t, model_run_id), lambda: run_reports.run_status(t.runs, model_run_id))
     if status is None:
         raise ValueError(f"unknown classifier run {model_run_id}")
     if need_finished and status != "FINISHED":
         raise ValueError(f"classifier run {model_run_id} is {status}, not FINISHED")
+    return _memo(("model", t, model_run_id), lambda: _resolve_model(t, model_run_id))
+
+
+def _resolve_model(t: Tables, model_run_id: str) -> ResolvedModel:
     feature_run_id = feature_run_of(t, model_run_id)
     if feature_run_id is None:
         raise ValueError(f"classifier run {model_run_id} records no feature run")
@@ -228,10 +228,19 @@ def scoring_models(t: Tables, usable_only: bool = True) -> list:
     does not match are left out.  The tables are small and their size is
     checked before they are collected.
     """
+    return _memo(("scoring", t, usable_only), lambda: _scoring_models(t, usable_only))
+
+
+def _scoring_models(t: Tables, usable_only: bool) -> list:
     from petaline.operators.multi_model import ScoringModel
     from petaline.operators.sizing import require_small
 
-    mf = require_small(model_frame(t.runs, t.feature_models, t.classifier_weights), 100_000, "the model table")
+    cols = [
+        "run_id", "feature_run_id", "degree", "input_cols", "means", "stds",
+        "labels", "intercepts", "weights", "min_width", "max_width", "expected_width",
+    ]
+    frame = model_frame(t.runs, t.feature_models, t.classifier_weights, with_factors=False).select(*cols)
+    mf = require_small(frame, 100_000, "the model table")
     out = []
     for r in mf:
         fm = None

@@ -117,7 +117,9 @@ def factor_column(shapes: list[tuple[int, int]], degree: F.Column, n_inputs: F.C
     return branch
 
 
-def model_frame(runs: DataFrame, feature_models: DataFrame, classifier_weights: DataFrame) -> DataFrame:
+def model_frame(
+    runs: DataFrame, feature_models: DataFrame, classifier_weights: DataFrame, with_factors: bool = True
+) -> DataFrame:
     """One row per classifier run that has weights.
 
     Columns: ``run_id, feature_run_id, degree, input_cols, means, stds, n_inputs,
@@ -143,11 +145,15 @@ def model_frame(runs: DataFrame, feature_models: DataFrame, classifier_weights:
         "stds",
         F.size("input_cols").alias("n_inputs"),
     )
-    shapes = [
-        (int(r[0]), int(r[1]))
-        for r in require_small(fm.select("n_inputs", "degree").distinct().where("degree is not null"), 1000, "model shapes")
-        if r[0] is not None
-    ]
+    shapes = []
+    if with_factors:
+        shapes = [
+            (int(r[0]), int(r[1]))
+            for r in require_small(
+                fm.select("n_inputs", "degree").distinct().where("degree is not null"), 1000, "model shapes"
+            )
+            if r[0] is not None
+        ]
     out = per_run.join(params, "run_id", "left").join(fm, "feature_run_id", "left")
     return out.select(
         "run_id",
