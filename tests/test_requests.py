@@ -22,6 +22,7 @@ def _models(spark):
 
 def test_order_errors_and_copies(spark):
     nan = float("nan")
+    # Requests made up for the test: a resent copy, an unknown model and each kind of bad row.
     reqs = [
         (1, "m1", [[3.0, 0, 0, 0], [-1.0, 0, 0, 0], [2.0, 5, 5, 5]]),
         (1, "m1", [[3.0, 0, 0, 0], [-1.0, 0, 0, 0], [2.0, 5, 5, 5]]),

@@ -25,6 +25,7 @@ def test_append_keeps_existing_runs(spark, scratch, tiny):
 
 
 def test_latest_point_rules(spark):
+    # A run record made up for the test, with metric points out of step order.
     rows = [
         ("r", "e", "FINISHED", {"k": "v"}, [("m", 1.0, None, 0), ("m", 2.0, None, 2), ("m", 3.0, None, 1)]),
     ]
