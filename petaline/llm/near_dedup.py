@@ -27,7 +27,7 @@ from petaline.llm.word_hashes import distinct, hash_shingles, hash_words, mixed
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
 #: Groups up to this size are compared pair by pair, larger ones with one member first.
-SMALL = 6
+SMALL = 24
 
 
 def _throw(elements: np.ndarray, owner: np.ndarray, weights: np.ndarray, height: np.ndarray, k: int):
@@ -174,11 +174,12 @@ def near_duplicate_classes(
         known = saved(rows.join(weights, "id").join(classes, "id"))
         pairs = saved(_candidate_pairs(known))
         found = saved(_links(pairs, texts, similarity))
-        links = found if links is None else links.unionByName(found)
-        components = component_ids(links)
-        classes = saved(
-            weights.select("id").join(components, "id", "left").select("id", F.coalesce("component", "id").alias("class"))
-        )
+        if links is None or not found.isEmpty():
+            links = found if links is None else links.unionByName(found)
+            components = component_ids(links)
+            classes = saved(
+                weights.select("id").join(components, "id", "left").select("id", F.coalesce("component", "id").alias("class"))
+            )
         step += 1
         mixed_groups = (
             known.where(F.col("size") > SMALL)
