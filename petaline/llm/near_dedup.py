@@ -105,9 +105,9 @@ def _similarities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             common = (shingles[1:] == shingles[:-1]) & (pair[1:] == pair[:-1])
             both = np.bincount(pair[1:][common], minlength=len(part))
             either = sides[0][1] + sides[1][1] - both
-            yield pa.RecordBatch.from_arrays(
-                [part.column("a"), part.column("b"), pa.array(both / np.maximum(either, 1))], ["a", "b", "similarity"]
-            )
+            # Two texts without words are equal.
+            similarity = np.where(either == 0, 1.0, both / np.maximum(either, 1))
+            yield pa.RecordBatch.from_arrays([part.column("a"), part.column("b"), pa.array(similarity)], ["a", "b", "similarity"])
 
 
 def _links(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:

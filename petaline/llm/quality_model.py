@@ -26,6 +26,10 @@ from petaline.llm.word_hashes import distinct, hash_words, mixed, plain_bytes, t
 FEATURES = 1 << 18
 #: Graded documents that the model is fitted on, the first in order of a hash of their ids.
 SAMPLE_ROWS = 8000
+#: Graded documents that a feature must occur in to get a weight.
+COMMON = 8
+#: Strength of the pull of weights towards 0.
+PENALTY = 3.0
 
 
 @dataclass
@@ -82,6 +86,9 @@ def fit(features: np.ndarray, counts: np.ndarray, grades: np.ndarray, levels: in
     if not len(grades):
         return OrdinalModel(np.zeros(FEATURES), np.arange(levels - 1) - 20.0)
     row = np.repeat(np.arange(len(counts)), counts)
+    # Words of a few documents would only learn those documents by heart.
+    common = np.bincount(features, minlength=FEATURES) >= COMMON
+    row, features = row[common[features]], features[common[features]]
     below = np.array([(grades <= j).mean() for j in range(levels - 1)]).clip(0.001, 0.999)
     thresholds = np.log(below / (1 - below)) + np.arange(levels - 1) * 1e-3
     weights, past, past_t = np.zeros(FEATURES), np.full(FEATURES, 1e-3), np.full(levels - 1, 1e-3)
@@ -91,7 +98,7 @@ def fit(features: np.ndarray, counts: np.ndarray, grades: np.ndarray, levels: in
         upper, lower = _logistic(edges[grades + 1] - score), _logistic(edges[grades] - score)
         upper[grades == levels - 1], lower[grades == 0] = 1.0, 0.0
         chance = np.maximum(upper - lower, 1e-9)
-        slope = np.bincount(features, weights=(upper + lower - 1)[row], minlength=FEATURES) - weights
+        slope = np.bincount(features, weights=(upper + lower - 1)[row], minlength=FEATURES) - PENALTY * weights
         slope_t = np.bincount(grades, weights=upper * (1 - upper) / chance, minlength=levels)[:-1]
         slope_t -= np.bincount(grades, weights=lower * (1 - lower) / chance, minlength=levels)[1:]
         past += slope**2
