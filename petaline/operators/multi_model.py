@@ -140,7 +140,7 @@ def confusion_from_stored(
                 x = None
                 for m in ms:
                     if widths != {m.classifier.width}:
-                        continue
+                        raise ValueError(f"run {m.run_id} needs width {m.classifier.width}, but stored vectors of its feature run have {sorted(widths)}")
                     if x is None:
                         x = np.vstack(vecs).astype(np.float64)
                     parts.append(_counts(m.run_id, codes, names, _predict_index(x, m.classifier), m.classifier))

@@ -127,13 +127,15 @@ def classifier_optimality_residual(
     c_of = run_reports.run_param(t.runs, "C", "_c").select("run_id", F.col("_c").cast("double").alias("c"))
     models = mf.join(c_of, "run_id", "left")
     joined = train.join(broadcast_if_small(models), "feature_run_id")
-    width = F.size(F.col("x"))
+    matching = F.when(F.size("x") == F.col("max_width"), F.col("x")).otherwise(
+        F.raise_error(F.concat(F.lit("a stored vector does not have the width of run "), "run_id"))
+    )
     scores = F.transform(
         "weights",
         lambda w, l: F.element_at("intercepts", l + 1)
         + F.aggregate(F.zip_with(w, "x", lambda a, b: a * b), F.lit(0.0), lambda s, v: s + v),
     )
-    staged = joined.where(width == F.col("max_width")).withColumn("_s", scores)
+    staged = joined.withColumn("x", matching).withColumn("_s", scores)
     top = F.array_max("_s")
     staged = staged.withColumn("_e", F.transform("_s", lambda v: F.exp(v - top)))
     total = F.aggregate("_e", F.lit(0.0), lambda a, b: a + b)

@@ -337,38 +337,27 @@ def package_python_model(spark: SparkSession, clf: LinearClassifier, path: str)
     return path
 
 
-def python_model_udf(spark: SparkSession, package_path: str, width: int):
-    """A batch UDF that loads the packaged model once per Python worker and returns labels.
+def python_model_udf(spark: SparkSession, package_path: str):
+    """A batch UDF that predicts labels from feature columns with a packaged model.
 
-    The package folder is shipped to every executor with ``addFile``; the
-    model is parsed on first use in each worker and kept for later batches.
+    The package is a small document; it is read once and broadcast, so several
+    models can be used in one session.
     """
-    import os
+    import numpy as np
+    import pandas as pd
 
-    from pyspark.ml.functions import predict_batch_udf
+    package = spark.sparkContext.broadcast(spark.read.text(package_path).first()[0])
 
-    spark.sparkContext.addFile(package_path, recursive=True)
-    folder = os.path.basename(package_path.rstrip("/"))
-
-    def make_predict_fn():
-        import glob
-
-        import numpy as np
-        from pyspark import SparkFiles
-
-        parts = sorted(glob.glob(os.path.join(SparkFiles.get(folder), "part-*")))
-        with open(parts[0]) as fh:
-            doc = json.loads(fh.read())
+    def predict(batches):
+        doc = json.loads(package.value)
         labels = np.asarray(doc["labels"], dtype=object)
-        w = np.asarray(doc["weights"], dtype=np.float64)
-        b = np.asarray(doc["intercepts"], dtype=np.float64)
-
-        def predict(x):
-            return labels[np.argmax(np.asarray(x, dtype=np.float64) @ w.T + b, axis=1)]
-
-        return predict
+        weights = np.asarray(doc["weights"], dtype=np.float64)
+        intercepts = np.asarray(doc["intercepts"], dtype=np.float64)
+        for columns in batches:
+            x = np.column_stack([c.to_numpy(dtype=np.float64) for c in columns])
+            yield pd.Series(labels[np.argmax(x @ weights.T + intercepts, axis=1)])
 
-    return predict_batch_udf(make_predict_fn, return_type=T.StringType(), batch_size=4096)
+    return F.pandas_udf(predict, T.StringType(), F.PandasUDFType.SCALAR_ITER)
 
 
 def predict_external_model(
@@ -379,7 +368,7 @@ def predict_external_model(
     rm = _resolve(t, model_run_id)
     ws = Workspace.open(spark, tables_dir, root, "python_model")
     package = package_python_model(spark, rm.classifier, ws.models.path(rm.model_run_id, "python_model"))
-    udf = python_model_udf(spark, package, rm.classifier.width)
+    udf = python_model_udf(spark, package)
     rows = t.feature_rows.where(F.col("feature_run_id") == rm.feature_run_id)
     dense = require_width(dense_values(F.col("features")), rm.classifier.width)
     staged = rows.withColumn("_x", dense).withColumn(

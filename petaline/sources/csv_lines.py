@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from petaline.functions.models import MEASUREMENTS
 
-SPLIT_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-"""Commas followed by an even number of quotes, i.e. not inside a quoted field."""
+FIELD = r',("[^"]*"(?=,|\z)|[^,]*)'
+"""A comma and the field after it: all between two quotes if these enclose it, else up to the next comma."""
 
 DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 """A plain decimal number such as ``5``, ``5.1``, ``-0.5`` or ``.5``."""
@@ -50,9 +50,9 @@ def parse_label(field: Column) -> Column:
 
 def parse_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
     """``keep`` columns plus the five typed fields, one row per non-empty line."""
-    text = F.regexp_replace(F.col(line_col), "\r$", "")
-    staged = lines.select(*keep, text.alias("_text")).where(F.col("_text") != "")
-    fields = F.split(F.col("_text"), SPLIT_OUTSIDE_QUOTES, -1)
+    text = F.regexp_replace(F.col(line_col), r"\r\z", "")
+    staged = lines.select(*keep, text.alias("_text")).where(~F.col("_text").isin("", '""'))
+    fields = F.regexp_extract_all(F.concat(F.lit(","), "_text"), F.lit(FIELD), F.lit(1))
     staged = staged.withColumn("_f", fields)
     cols = [parse_number(F.get(F.col("_f"), i)).alias(name) for i, name in enumerate(MEASUREMENTS)]
     cols.append(parse_label(F.get(F.col("_f"), len(MEASUREMENTS))).alias("class"))

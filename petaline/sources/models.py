@@ -27,9 +27,6 @@ CLASSIFIER = "classifier"
 MAX_MODEL_ROWS = 100_000
 """Upper bound on the rows of one model (labels of a classifier)."""
 
-MAX_DEGREE = 8
-"""Highest polynomial degree with a precomputed term structure in :func:`model_frame`."""
-
 
 def feature_model_from_table(feature_models: DataFrame, run_id: str) -> FeatureModel | None:
     """The fitted statistics of one feature run, or None when it has none."""
@@ -110,7 +107,7 @@ def factor_column(shapes: list[tuple[int, int]], degree: F.Column, n_inputs: F.C
     """Term structure per row: factor positions of every term, for each ``(n_inputs, degree)`` shape."""
     branch = F.lit(None).cast("array<array<int>>")
     for k, d in sorted(set(shapes)):
-        if d < 1 or k < 1 or d > MAX_DEGREE:
+        if d < 1 or k < 1:
             continue
         lit = F.array(*[F.array(*[F.lit(i) for i in f]) for f in term_factor_lists(k, d)])
         branch = F.when((degree == d) & (n_inputs == k), lit).otherwise(branch)

@@ -101,10 +101,11 @@ def features_of(stream: DataFrame, rm_features) -> DataFrame:
 
 
 def _stream(t: Tables, name: str, source_dir: str | None) -> DataFrame:
-    """Stream ``source_dir`` when given, else the table's own file in the tables folder."""
+    """Stream ``source_dir`` when given, else the table itself, be it one file or a folder of files."""
     if source_dir:
         return read_stream(t.spark, source_dir, name)
-    return read_stream(t.spark, t.tables_dir, name, file_glob=table_path("", name).lstrip("/"))
+    # A pattern that matches just the table's name: only for patterns does Spark take a single file too.
+    return read_stream(t.spark, f"{table_path(t.tables_dir, name)[:-1]}[t]", name)
 
 
 def stream_score_specimens(

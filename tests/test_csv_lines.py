@@ -38,3 +38,23 @@ def test_edge_cases(spark):
     assert got[9] == (1.5, None, 3.0, 4.0, "x, y")
     assert got[10] == (5.0, 1.0, 3.6, 1.6, "0.3")
     assert len(got) == 11
+
+
+def test_stray_quotes_and_odd_lines(spark):
+    # Lines made up for the test.
+    lines = [
+        '5.1,3.5,1.4,0.2,Lumina "alba',
+        '1,2,3,4,"a, b"',
+        '""',
+        "1,2,3,4,x\r\r",
+        ",2,3,4,",
+        "1,2,3,4," + '"' * 60001,
+    ]
+    table = spark.createDataFrame([("f", k, line) for k, line in enumerate(lines)], "file_name string, line_no int, line string")
+    found = {r.line_no: r for r in parse_lines(table).collect()}
+    assert sorted(found) == [0, 1, 3, 4, 5]
+    assert (found[0].sepal_length_cm, found[0]["class"]) == (5.1, 'Lumina "alba')
+    assert found[1]["class"] == "a, b"
+    assert found[3]["class"] == "x\r"
+    assert (found[4].sepal_length_cm, found[4].sepal_width_cm, found[4]["class"]) == (None, 2.0, None)
+    assert found[5].petal_width_cm == 4.0
