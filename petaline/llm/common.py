@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from petaline.session import shared_root
+from petaline.session import fresh_dir
 
 #: Words are what stands between these characters.
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -23,6 +23,11 @@ def digest(*columns: Column) -> Column:
 
 
 def saved(df: DataFrame) -> DataFrame:
-    """Compute once and keep in the session's shared checkpoint folder."""
-    shared_root(df.sparkSession)
-    return df.checkpoint()
+    """Compute once and keep as compressed columns in the session's shared folder.
+
+    The size of what was written is known, so Spark broadcasts small results in
+    later joins by itself.
+    """
+    path = fresh_dir(df.sparkSession, "steps")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
