@@ -26,7 +26,7 @@ from petaline.llm.word_hashes import distinct, hash_shingles, hash_words, mixed
 
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
-#: Groups up to this size are compared pair by pair, larger ones with one member first.
+#: What is left of groups up to this size after a comparison with one member is compared pair by pair.
 SMALL = 24
 
 
@@ -119,17 +119,17 @@ def _links(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     return compared.where(F.col("similarity") >= similarity).select("a", "b")
 
 
-def _candidate_pairs(rows: DataFrame) -> DataFrame:
+def _candidate_pairs(rows: DataFrame, small_size: int) -> DataFrame:
     """Pairs to compare in groups: ``rows`` has ``group``, ``size``, ``id``, ``weight`` and ``class``.
 
-    Small groups give all their pairs.  A large group gives each member with the one
+    Groups up to ``small_size`` give all their pairs.  A larger one gives each member with the one
     that shares most bands with others, which in a group of edited copies is the text
     that they were made from.  Pairs of one class are left out.
     """
     columns = [F.col("group"), F.col("id").alias("b"), F.col("class").alias("class_b")]
-    small = rows.where(F.col("size") <= SMALL)
+    small = rows.where(F.col("size") <= small_size)
     pairs = small.join(small.select(*columns), "group").where("id > b")
-    centres = rows.where(F.col("size") > SMALL).groupBy("group").agg(F.max(F.struct("weight", "id", "class")).alias("c"))
+    centres = rows.where(F.col("size") > small_size).groupBy("group").agg(F.max(F.struct("weight", "id", "class")).alias("c"))
     stars = rows.join(centres.select("group", F.col("c.id").alias("b"), F.col("c.class").alias("class_b")), "group")
     both = pairs.select("id", "b", "class", "class_b").unionByName(stars.select("id", "b", "class", "class_b"))
     return both.where("class != class_b").select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct()
@@ -147,9 +147,9 @@ def near_duplicate_classes(
     that repeat an id with another text join the classes of both.
 
     Equal texts are put together first, so a text that makes up a third of the table is
-    compared once.  Groups of similar texts that agree in a band are compared with their
-    centre; what is not yet of one class after that is divided by a further band and
-    compared again.
+    compared once.  Groups of similar texts that agree in a band are first compared with
+    their centre.  If that leaves several classes, small groups compare all pairs between
+    them, and larger ones are divided by a further band and compared again.
     """
     text = text_of(text_col)
     own = docs.select(
@@ -172,7 +172,9 @@ def near_duplicate_classes(
     step = 0
     while True:
         known = saved(rows.join(weights, "id").join(classes, "id"))
-        pairs = saved(_candidate_pairs(known))
+        # At first every group of three or more is only compared with its centre.
+        small_size = SMALL if step else 2
+        pairs = saved(_candidate_pairs(known, small_size))
         found = saved(_links(pairs, texts, similarity))
         if links is None or not found.isEmpty():
             links = found if links is None else links.unionByName(found)
@@ -182,14 +184,15 @@ def near_duplicate_classes(
             )
         step += 1
         mixed_groups = (
-            known.where(F.col("size") > SMALL)
+            known.where(F.col("size") > small_size)
             .drop("class", "weight")
             .join(classes, "id")
             .groupBy("group")
             .agg(F.min("class").alias("low"), F.max("class").alias("high"))
             .where("low != high")
         )
-        further = F.xxhash64("group", F.get("bands", (F.col("band") + step) % BANDS))
+        divided_group = F.xxhash64("group", F.get("bands", (F.col("band") + step) % BANDS))
+        further = F.when(F.col("size") <= SMALL, F.col("group")).otherwise(divided_group)
         divided = (
             rows.join(mixed_groups.select("group"), "group", "left_semi")
             .join(nodes, "id")
