@@ -17,7 +17,6 @@ def component_ids(links: DataFrame) -> DataFrame:
     neighbours are only aggregated, never collected.
     """
     edges = saved(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    before = None
     while True:
         # Dealt by node once, for the aggregate and the join after it.
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).repartition("a")
@@ -26,10 +25,13 @@ def component_ids(links: DataFrame) -> DataFrame:
         lowest = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(lowest, "a").select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("m").alias("b"))
         edges = saved(small.where("a != b").distinct())
-        now = edges.agg(F.count("*"), F.sum(F.hash("a", "b").cast("bigint"))).first()
-        if now == before:
+        # Done when every node has one link and leads to one that has none.
+        ends = edges.select(F.col("a").alias("id"), F.lit(1).alias("links"), F.lit(0).alias("lowest")).unionByName(
+            edges.select(F.col("b").alias("id"), F.lit(0).alias("links"), F.lit(1).alias("lowest"))
+        )
+        open_nodes = ends.groupBy("id").agg(F.sum("links").alias("links"), F.max("lowest").alias("lowest"))
+        if open_nodes.where("links + lowest > 1").isEmpty():
             break
-        before = now
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(
         edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
     )

@@ -28,6 +28,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
 #: What is left of groups up to this size after a comparison with one member is compared pair by pair.
 SMALL = 24
+#: That size doubles with every further band, since ever fewer rows are left, up to this one.
+LARGEST_SMALL = 384
 
 
 def _throw(elements: np.ndarray, owner: np.ndarray, weights: np.ndarray, height: np.ndarray, k: int):
@@ -173,7 +175,7 @@ def near_duplicate_classes(
     while True:
         known = saved(rows.join(weights, "id").join(classes, "id"))
         # At first every group of three or more is only compared with its centre.
-        small_size = SMALL if step else 2
+        small_size = min(SMALL << step, LARGEST_SMALL) if step else 2
         pairs = saved(_candidate_pairs(known, small_size))
         found = saved(_links(pairs, texts, similarity))
         if links is None or not found.isEmpty():
@@ -182,7 +184,6 @@ def near_duplicate_classes(
             classes = saved(
                 weights.select("id").join(components, "id", "left").select("id", F.coalesce("component", "id").alias("class"))
             )
-        step += 1
         mixed_groups = (
             known.where(F.col("size") > small_size)
             .drop("class", "weight")
@@ -191,8 +192,10 @@ def near_duplicate_classes(
             .agg(F.min("class").alias("low"), F.max("class").alias("high"))
             .where("low != high")
         )
-        divided_group = F.xxhash64("group", F.get("bands", (F.col("band") + step) % BANDS))
-        further = F.when(F.col("size") <= SMALL, F.col("group")).otherwise(divided_group)
+        divided_group = F.xxhash64("group", F.get("bands", (F.col("band") + step + 1) % BANDS))
+        next_size = min(SMALL << (step + 1), LARGEST_SMALL)
+        undivided = (F.col("size") <= next_size) & (F.col("size") > small_size)
+        further = F.when(undivided, F.col("group")).otherwise(divided_group)
         divided = (
             rows.join(mixed_groups.select("group"), "group", "left_semi")
             .join(nodes, "id")
@@ -200,6 +203,7 @@ def near_duplicate_classes(
         )
         sizes = divided.groupBy("group").agg(F.count("*").alias("size")).where("size > 1")
         rows = saved(divided.join(sizes, "group"))
+        step += 1
         if step == BANDS or rows.isEmpty():
             break
     joined = component_ids(links.unionByName(copies))
