@@ -14,9 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from petaline.functions.models import FeatureModel, LinearClassifier
+from petaline.plans.workspace import Workspace
 from petaline.sources import runs as run_reports
-from petaline.sources.models import classifier_from_table, feature_model_from_table, model_frame
-from petaline.sources.tables import CLASSIFIER_EXPERIMENT, read_table
+from petaline.sources.datasets import content_stamp, path_exists
+from petaline.sources.models import CLASSIFIER, classifier_from_table, feature_model_from_table, model_frame
+from petaline.sources.tables import CLASSIFIER_EXPERIMENT, read_table, table_path
 
 DEFAULT_DEGREE = 3
 
@@ -112,15 +114,12 @@ def usable_models(t: Tables) -> DataFrame:
 
 
 _RESOLVED: dict = {}
-"""Resolved models per tables folder, keyed on the model tables' modification times."""
+"""Resolved models per tables folder, keyed on the files of its model tables."""
 
 
 def _stamp(t: Tables) -> tuple:
-    from petaline.sources.datasets import modification_time
-    from petaline.sources.tables import table_path
-
     return tuple(
-        modification_time(t.spark, table_path(t.tables_dir, n)) for n in ("runs", "feature_models", "classifier_weights")
+        content_stamp(t.spark, table_path(t.tables_dir, n)) for n in ("runs", "feature_models", "classifier_weights")
     )
 
 
@@ -197,6 +196,10 @@ def _resolve_model(t: Tables, model_run_id: str) -> ResolvedModel:
     fm = feature_model_from_table(t.feature_models, feature_run_id)
     if fm is None:
         raise ValueError(f"feature run {feature_run_id} has no feature model")
+    return _matched(model_run_id, feature_run_id, fm, clf)
+
+
+def _matched(model_run_id: str, feature_run_id: str, fm: FeatureModel, clf: LinearClassifier) -> ResolvedModel:
     if fm.width != clf.width:
         raise ValueError(
             f"classifier {model_run_id} has {clf.width} weights per label but its feature model expands to {fm.width}"
@@ -204,6 +207,25 @@ def _resolve_model(t: Tables, model_run_id: str) -> ResolvedModel:
     return ResolvedModel(model_run_id, feature_run_id, fm, clf)
 
 
+def scoring_model(t: Tables, model_run_id: str | None = None, root: str | None = None) -> ResolvedModel:
+    """The model of a scoring job; the deployed one when no run is named.
+
+    A run that was trained in the workspace ``root`` is loaded from there, any
+    other from the model tables.
+    """
+    if model_run_id and root:
+        ws = Workspace.open(t.spark, t.tables_dir, root, "models")
+        if path_exists(t.spark, ws.models.path(model_run_id, CLASSIFIER)):
+            status = run_reports.run_status(ws.runs.read(), model_run_id)
+            if status != "FINISHED":
+                raise ValueError(f"classifier run {model_run_id} is {status or 'not recorded'}, not FINISHED")
+            clf = ws.load_classifier(model_run_id)
+            if clf.feature_run_id is None:
+                raise ValueError(f"classifier run {model_run_id} records no feature run")
+            return _matched(model_run_id, clf.feature_run_id, ws.load_feature_model(clf.feature_run_id), clf)
+    return resolve_model(t, model_run_id or default_model_run(t))
+
+
 def predict_raw(rm: ResolvedModel, inputs: list[Column] | None = None) -> Column:
     """Prediction from raw measurements: null when any input is null or NaN."""
     from petaline.functions.models import all_valid

@@ -19,7 +19,7 @@ from petaline.functions.vectors import array_columns, dense_values, require_widt
 from petaline.operators import features as feat
 from petaline.operators.sizing import broadcast_if_small, require_small
 from petaline.operators.split import class_quotas, stratified_split
-from petaline.operators.validate import mark_valid
+from petaline.operators.validate import mark_valid, split_valid
 from petaline.plans.context import (
     Tables,
     default_feature_run,
@@ -27,6 +27,8 @@ from petaline.plans.context import (
     feature_run_of,
     labeled_feature_rows,
 )
+from petaline.plans.workspace import Workspace
+from petaline.sources.datasets import write_dataset
 from petaline.sources.models import classifier_from_table, factor_column, feature_model_from_table
 from petaline.sources.tables import FEATURE_ROWS_VECTOR_SCHEMA, SPECIMENS_SCHEMA, read_table
 
@@ -116,9 +118,18 @@ def scaler_statistics(
     ).select(F.col("position").cast("int"), "input_col", F.col("n_rows").cast("bigint"), "mean", "std")
 
 
-def validate_specimens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``specimen_id, loaded_at, valid, reason`` for every specimens row."""
+def validate_specimens(
+    spark: SparkSession, tables_dir: str, root: str | None = None, mode: str = "error"
+) -> DataFrame:
+    """``specimen_id, loaded_at, valid, reason`` for every specimens row.
+
+    Invalid rows are also written, whole and with their reason, to the quarantine
+    dataset of the workspace, so that they can be corrected and loaded again.
+    """
     df = Tables(spark, tables_dir).read("specimens")
+    _, invalid = split_valid(df)
+    ws = Workspace.open(spark, tables_dir, root, "validate")
+    write_dataset(invalid, ws.dataset("interim", "quarantined_specimens"), mode=mode)
     return mark_valid(df).select("specimen_id", "loaded_at", "valid", "reason")
 
 

@@ -26,9 +26,8 @@ from petaline.plans.context import (
     ResolvedModel,
     Tables,
     default_feature_run,
-    default_model_run,
     labeled_feature_rows,
-    resolve_model,
+    scoring_model,
 )
 from petaline.plans.workspace import Workspace
 from petaline.sources import runs as run_reports
@@ -280,10 +279,6 @@ def train_logistic_l1(
     )
 
 
-def _resolve(t: Tables, model_run_id: str | None) -> ResolvedModel:
-    return resolve_model(t, model_run_id or default_model_run(t))
-
-
 def stored_predictions(rows: DataFrame, clf: LinearClassifier) -> DataFrame:
     """Rows of a stored feature table with ``prediction``; a vector of another width fails."""
     dense = require_width(dense_values(F.col("features")), clf.width)
@@ -301,7 +296,7 @@ def batch_score_features(
 ) -> DataFrame:
     """Score the classifier's own stored feature rows and write predictions keyed by degree."""
     t = Tables(spark, tables_dir)
-    rm = _resolve(t, model_run_id)
+    rm = scoring_model(t, model_run_id, root)
     ws = Workspace.open(spark, tables_dir, root, "batch_score")
     rows = t.feature_rows.where(F.col("feature_run_id") == rm.feature_run_id)
     scored = stored_predictions(rows, rm.classifier).select("row_id", *MEASUREMENTS, "prediction")
@@ -310,10 +305,15 @@ def batch_score_features(
     return read_dataset(spark, path)
 
 
-def score_raw_specimens(spark: SparkSession, tables_dir: str, model_run_id: str | None = None) -> DataFrame:
-    """One pass from raw specimens to predictions through both saved models, no feature table."""
+def score_raw_specimens(
+    spark: SparkSession, tables_dir: str, model_run_id: str | None = None, root: str | None = None
+) -> DataFrame:
+    """One pass from raw specimens to predictions through both saved models, no feature table.
+
+    ``root`` is the workspace of a model that was trained there.
+    """
     t = Tables(spark, tables_dir)
-    rm = _resolve(t, model_run_id)
+    rm = scoring_model(t, model_run_id, root)
     return score_specimens_with(t.specimens, rm)
 
 
@@ -322,10 +322,12 @@ def score_specimens_with(specimens: DataFrame, rm: ResolvedModel) -> DataFrame:
     return with_prediction(base, rm.feature_model, rm.classifier)
 
 
-def score_uploaded_lines(spark: SparkSession, tables_dir: str, model_run_id: str | None = None) -> DataFrame:
+def score_uploaded_lines(
+    spark: SparkSession, tables_dir: str, model_run_id: str | None = None, root: str | None = None
+) -> DataFrame:
     """Parse uploaded CSV lines and score each parsed row in the same pass."""
     t = Tables(spark, tables_dir)
-    rm = _resolve(t, model_run_id)
+    rm = scoring_model(t, model_run_id, root)
     parsed = parse_lines(t.read("measurement_lines"))
     return with_prediction(parsed, rm.feature_model, rm.classifier)
 
@@ -365,7 +367,7 @@ def predict_external_model(
 ) -> DataFrame:
     """Score stored features with the classifier packaged as a Python model run on the workers."""
     t = Tables(spark, tables_dir)
-    rm = _resolve(t, model_run_id)
+    rm = scoring_model(t, model_run_id, root)
     ws = Workspace.open(spark, tables_dir, root, "python_model")
     package = package_python_model(spark, rm.classifier, ws.models.path(rm.model_run_id, "python_model"))
     udf = python_model_udf(spark, package)
@@ -385,7 +387,7 @@ def model_save_load_roundtrip(
 ) -> DataFrame:
     """Save a run's two models under their run ids, load them in a new session and score specimens."""
     t = Tables(spark, tables_dir)
-    rm = _resolve(t, model_run_id)
+    rm = scoring_model(t, model_run_id)
     ws = Workspace.open(spark, tables_dir, root, "models")
     ws.models.save_feature_model(rm.feature_model, rm.feature_run_id)
     ws.models.save_classifier(rm.classifier, rm.model_run_id)

@@ -44,7 +44,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Both the data and the schema of the dataset at ``path`` finished writing."""
-    return _fs_exists(spark, f"{path}/data/_SUCCESS") and _fs_exists(spark, f"{path}/schema/_SUCCESS")
+    written = _fs_exists(spark, f"{path}/data/_SUCCESS") and _fs_exists(spark, f"{path}/schema/_SUCCESS")
+    return written and not spark.read.text(f"{path}/schema").isEmpty()
 
 
 def write_schema(spark: SparkSession, schema: T.StructType, path: str, mode: str = "errorifexists") -> None:
@@ -87,6 +88,8 @@ def write_dataset(
         save_mode = "errorifexists"
     elif mode == "overwrite":
         save_mode = "overwrite"
+        # Without a schema line the dataset is incomplete until the new data and schema are both there.
+        spark.createDataFrame([], "schema string").write.mode("overwrite").text(f"{path}/schema")
     else:
         raise ValueError(f"unknown mode {mode!r}")
     writer = df.write.mode(save_mode).format(fmt)
@@ -116,11 +119,20 @@ def append_dataset(df: DataFrame, path: str, fmt: str = "parquet", partition_by:
     writer.save(f"{path}/data")
 
 
-def modification_time(spark: SparkSession, path: str) -> int | None:
-    """Modification time of ``path`` in epoch milliseconds, None when it does not exist."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
+def content_stamp(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """Number, total size and latest modification time of all files under ``path``.
+
+    It changes with every file that is added to, replaced in or removed from a
+    folder of partitions, which the folder's own modification time does not.
+    """
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
-        return None
-    return int(fs.getFileStatus(hpath).getModificationTime())
+        return 0, 0, 0
+    files = fs.listFiles(hpath, True)
+    count = size = latest = 0
+    while files.hasNext():
+        status = files.next()
+        count, size = count + 1, size + status.getLen()
+        latest = max(latest, status.getModificationTime())
+    return count, size, latest

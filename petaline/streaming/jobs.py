@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from petaline.functions.models import MEASUREMENTS, with_prediction
 from petaline.operators.requests import score_requests
 from petaline.operators.validate import mark_valid
-from petaline.plans.context import ResolvedModel, Tables, default_feature_run, default_model_run, resolve_model
+from petaline.plans.context import ResolvedModel, Tables, default_feature_run, scoring_model
 from petaline.plans.workspace import Workspace
 from petaline.sources.csv_lines import parse_lines
 from petaline.sources.datasets import path_exists, write_schema
@@ -117,7 +117,7 @@ def stream_score_specimens(
 ) -> DataFrame:
     """Score arriving specimens with a saved pipeline and classifier; returns the sink."""
     t = Tables(spark, tables_dir)
-    rm = resolve_model(t, model_run_id or default_model_run(t))
+    rm = scoring_model(t, model_run_id, root)
     ws = Workspace.open(spark, tables_dir, root, "stream_score")
     sink, ckpt = f"{ws.root}/predictions", f"{ws.root}/checkpoints/predictions"
     q = append_to(scored_specimens(_stream(t, "specimens", source_dir), rm), sink, ckpt)
@@ -171,7 +171,7 @@ def stream_score_uploaded_lines(
 ) -> DataFrame:
     """Score raw CSV lines as they are uploaded; returns the appended predictions."""
     t = Tables(spark, tables_dir)
-    rm = resolve_model(t, model_run_id or default_model_run(t))
+    rm = scoring_model(t, model_run_id, root)
     ws = Workspace.open(spark, tables_dir, root, "stream_lines")
     parsed = parse_lines(_stream(t, "measurement_lines", source_dir))
     scored = with_prediction(parsed, rm.feature_model, rm.classifier)

@@ -5,7 +5,8 @@ from pyspark.ml.linalg import DenseVector, SparseVector
 from pyspark.sql import types as T
 
 from petaline.functions.vectors import VECTOR_TYPE
-from petaline.sources.datasets import dataset_path, is_complete, read_dataset, read_schema, write_dataset
+from petaline.sources import datasets
+from petaline.sources.datasets import content_stamp, dataset_path, is_complete, read_dataset, read_schema, write_dataset
 
 
 def _frame(spark):
@@ -59,3 +60,29 @@ def test_partial_output_is_not_complete(spark, scratch):
     assert not is_complete(spark, path)
     with pytest.raises(FileExistsError):
         write_dataset(df, path, mode="skip")
+
+
+def test_overwrite_stopped_before_the_schema_leaves_an_incomplete_dataset(spark, scratch, monkeypatch):
+    path = os.path.join(scratch, "things")
+    write_dataset(_frame(spark), path)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(datasets, "write_schema", stop)
+        with pytest.raises(KeyboardInterrupt):
+            write_dataset(spark.range(3), path, mode="overwrite")
+    assert not is_complete(spark, path)
+    write_dataset(spark.range(3), path, mode="overwrite")
+    assert read_dataset(spark, path).columns == ["id"]
+
+
+def test_content_stamp_changes_when_a_partition_gets_a_file(spark, scratch):
+    path = os.path.join(scratch, "runs")
+    rows = spark.range(2).selectExpr("id", "1 as experiment")
+    rows.write.partitionBy("experiment").parquet(path)
+    before = content_stamp(spark, path)
+    assert content_stamp(spark, path) == before
+    rows.coalesce(1).write.mode("append").partitionBy("experiment").parquet(path)
+    assert content_stamp(spark, path) != before

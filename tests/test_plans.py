@@ -19,7 +19,7 @@ def test_raw_scoring_is_one_projection_without_python(spark, tiny):
 
 def test_batch_scoring_pushes_run_filter_to_scan(spark, tiny):
     t = jobs.Tables(spark, tiny)
-    rm = jobs._resolve(t, None)
+    rm = jobs.scoring_model(t)
     rows = t.feature_rows.where(F.col("feature_run_id") == rm.feature_run_id)
     plan = _plan(jobs.stored_predictions(rows, rm.classifier))
     assert "PushedFilters: [IsNotNull(feature_run_id), EqualTo(feature_run_id," in plan
