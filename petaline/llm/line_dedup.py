@@ -24,8 +24,6 @@ from petaline.llm.components import component_ids
 NEAR_FROM = 16
 #: Lines with a common segment that are compared pair by pair.
 SMALL = 12
-#: Documents of which this share stands in earlier ones are copies rather than texts with common lines.
-COPY_SHARE = 0.25
 
 
 def _keys(length: Column, left: Column, right: Column, line: Column) -> Column:
@@ -117,15 +115,11 @@ def near_equal_lines(lines: DataFrame) -> DataFrame:
         rows = more.select("id", "line", "indexed", F.inline(halves))
 
 
-def remove_repeated_lines(
-    docs: DataFrame, spare_copies: bool = False, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The input as struct ``row`` with ``cleaned``, the text without repeated lines, and ``n_removed``.
 
     Of all lines that are equal or linked by single edits, the first stays: the one in the
     document with the smallest id, and there the earliest.  Lines without a word stay as they are.
-    With ``spare_copies``, a document of which much stands in earlier ones loses only lines
-    that it repeats itself; copies are then left whole for a later step that compares documents.
 
     A null text gives a null ``cleaned``.  Rows that repeat an id and text are treated alike.
     """
@@ -137,7 +131,7 @@ def remove_repeated_lines(
     )
     classes = component_ids(near).select(F.col("id").alias("line_id"), "component")
 
-    places = lines.select("of", "version", "line_no", digest(F.col("line")).alias("line_id"), F.length("line").alias("size"))
+    places = lines.select("of", "version", "line_no", digest(F.col("line")).alias("line_id"))
     place = F.struct("of", "version", "line_no")
     # Only lines that repeat go further.  Each class of them keeps its first place.
     equal = places.groupBy("line_id").agg(F.count("*").alias("n"), F.min(place).alias("first"))
@@ -149,19 +143,13 @@ def remove_repeated_lines(
         .select("line_id", "class", F.coalesce("class_first", "first").alias("first"))
     )
     found = places.join(repeated, "line_id").groupBy("of", "version", "class").agg(
-        F.first("first").alias("first"), F.sort_array(F.collect_set(F.struct("line_no", "size"))).alias("at")
+        F.first("first").alias("first"), F.sort_array(F.collect_set("line_no")).alias("at")
     )
     elsewhere = ~(F.col("first.of").eqNullSafe(F.col("of")) & (F.col("first.version") == F.col("version")))
-    by_text = found.groupBy("of", "version").agg(
-        F.flatten(F.collect_list(F.when(elsewhere, F.col("at.line_no")))).alias("foreign"),
-        F.flatten(F.collect_list(F.slice("at.line_no", 2, F.size("at")))).alias("again"),
-        F.coalesce(F.sum(F.when(elsewhere, F.aggregate("at.size", F.lit(0), lambda s, n: s + n))), F.lit(0)).alias("foreign_size"),
-    )
-    removed = by_text.select(F.col("of").alias("in_doc"), F.col("version").alias("in_version"), "foreign", "again", "foreign_size")
+    gone = F.when(elsewhere, F.col("at")).otherwise(F.slice("at", 2, F.size("at")))
+    removed = found.groupBy(F.col("of").alias("in_doc"), F.col("version").alias("in_version")).agg(F.flatten(F.collect_list(gone)).alias("gone"))
     joined = own.join(removed, F.col("of").eqNullSafe(F.col("in_doc")) & (F.col("version") == F.col("in_version")), "left")
-    copy = F.lit(spare_copies) & (F.col("foreign_size") > COPY_SHARE * F.length("text"))
-    gone = F.when(copy, F.col("again")).otherwise(F.array_union("again", "foreign"))
-    split = joined.select("row", gone.alias("gone"), F.split("text", "\n").alias("lines"))
+    split = joined.select("row", "gone", F.split("text", "\n").alias("lines"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
     cleaned = F.array_join(F.transform(kept, lambda k: F.get("lines", k)), "\n")
     return split.select(

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from petaline.llm import (
     chat_format,
     fingerprints,
@@ -193,7 +194,18 @@ def test_first_of_repeated_lines_stays(spark, docs):
     rows = [(1, f"{one}\nown\n\n{one}", "", 0, ""), (2, f"other\n{two}", "", 0, ""), (3, None, "", 0, "")]
     found = {r.row.doc_id: (r.cleaned, r.n_removed) for r in line_dedup.remove_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
     assert found == {1: (f"{one}\nown\n", 1), 2: ("other", 1), 3: (None, 0)}
-    assert line_dedup.remove_repeated_lines(docs, spare_copies=True).count() == docs.count()
+    assert line_dedup.remove_repeated_lines(docs).count() == docs.count()
+
+
+def test_shared_passages_go_and_copies_leave_no_rest(spark):
+    common = [some_text(100 + k, 12) for k in range(6)]
+    own = {k: [some_text(200 + 10 * k + i, 12) for i in range(6)] for k in range(4)}
+    texts = {k: "\n".join(common + lines) for k, lines in own.items()}
+    texts[7] = texts[2] + " end"
+    rows = [(k, t, "en", "a", len(t)) for k, t in texts.items()]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    found = {r.doc_id: r.text for r in corpus_pipeline.drop_repeated_lines(spark, table, "").collect()}
+    assert found == {0: texts[0], **{k: "\n".join(own[k]) for k in (1, 2, 3)}}
 
 
 def test_packing_loses_nothing(spark, docs):
