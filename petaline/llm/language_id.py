@@ -159,17 +159,16 @@ def identify(docs: DataFrame, model: dict[str, np.ndarray]) -> DataFrame:
 def page_evidence(pages: DataFrame) -> DataFrame:
     """What web pages tell of the documents they show: ``doc_id``, ``declared``, ``suffix``, ``host``.
 
-    A page's address ends in ``/<language>/<doc_id>``.  Of several pages the one with the smallest id counts.
+    A page's address ends in ``/<language>/<doc_id>``.  Of several pages the one with the smallest id
+    counts, and for the declared language the first that declares one, wherever in its markup.
     """
     host = F.regexp_extract("url", r"://([^/:?#]+)", 1)
     found = pages.select(
         F.regexp_extract("url", r"://[^/]+/\w+/(\d{1,18})\b", 1).alias("number"),
-        F.struct(
-            "page_id",
-            F.regexp_extract(F.substring("html", 1, 2000), r"(?i)<html[^>]*\blang=[\"']?([A-Za-z]+)", 1).alias("declared"),
-            F.regexp_extract(host, r"\.([a-z]+)$", 1).alias("suffix"),
-            host.alias("host"),
-        ).alias("page"),
+        F.struct("page_id", F.regexp_extract(host, r"\.([a-z]+)$", 1).alias("suffix"), host.alias("host")).alias("page"),
+        F.struct("page_id", F.regexp_extract("html", r"(?i)<html[^>]*\blang=[\"']?([A-Za-z]+)", 1).alias("declared")).alias("markup"),
     ).where("number != ''")
-    first = found.groupBy(F.col("number").cast("bigint").alias("doc_id")).agg(F.min("page").alias("page"))
-    return first.select("doc_id", *[F.nullif(F.col(f"page.{c}"), F.lit("")).alias(c) for c in ("declared", "suffix", "host")])
+    first = found.groupBy(F.col("number").cast("bigint").alias("doc_id")).agg(
+        F.min("page").alias("page"), F.min(F.when(F.col("markup.declared") != "", F.col("markup"))).alias("markup")
+    )
+    return first.select("doc_id", "markup.declared", *[F.nullif(F.col(f"page.{c}"), F.lit("")).alias(c) for c in ("suffix", "host")])

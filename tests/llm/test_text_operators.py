@@ -255,3 +255,11 @@ def test_language_follows_text_and_evidence(spark):
     found = language_id.identify(spark.createDataFrame(judged, "doc_id bigint, text string, declared string, suffix string, host string"), model).collect()
     assert len(found) == len(judged)
     assert {r.doc_id: r.language for r in found if r.doc_id is not None} == {**{k: lang for k, _, lang in rows}, 90: "de"}
+
+
+def test_declared_language_is_found_anywhere_and_on_any_page(spark):
+    late = f"<!-- {'x' * 5000} --><html lang='fr'>"
+    rows = [(1, "http://a.example/en/7", late), (2, "http://b.example/en/8", "<html>"), (3, "http://c.example/en/8", '<html lang="de">')]
+    rows += [(4, "http://d.example/en/8", "<html lang=it>"), (5, "http://e.example/en/9", None)]
+    found = language_id.page_evidence(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert {r.doc_id: (r.declared, r.host) for r in found} == {7: ("fr", "a.example"), 8: ("de", "b.example"), 9: (None, "e.example")}
