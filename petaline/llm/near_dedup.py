@@ -9,6 +9,8 @@ their weighted Jaccard similarity.  Only darts below a height at which about
 reading the text once.
 
 Documents that agree in all coordinates of a band are compared by their texts.
+Where too many agree to compare all pairs, those that can be similar are found by
+their rarest runs: two sets that share enough also share one of these.
 """
 
 from __future__ import annotations
@@ -27,9 +29,11 @@ from petaline.llm.word_hashes import distinct, hash_shingles, hash_words, mixed
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
 #: What is left of groups up to this size after a comparison with one member is compared pair by pair.
-SMALL = 24
-#: That size doubles with every further band, since ever fewer rows are left, up to this one.
-LARGEST_SMALL = 384
+SMALL = 48
+#: Counters for how common runs are.  Runs that share one are taken for equally common, which costs time but no pairs.
+COUNTERS = 1 << 20
+#: Texts with a common rare run that one task compares with others.
+SALTED = 256
 
 
 def _throw(elements: np.ndarray, owner: np.ndarray, weights: np.ndarray, height: np.ndarray, k: int):
@@ -121,20 +125,89 @@ def _links(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     return compared.where(F.col("similarity") >= similarity).select("a", "b")
 
 
-def _candidate_pairs(rows: DataFrame, small_size: int) -> DataFrame:
-    """Pairs to compare in groups: ``rows`` has ``group``, ``size``, ``id``, ``weight`` and ``class``.
+def _ordered(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b"))
 
-    Groups up to ``small_size`` give all their pairs.  A larger one gives each member with the one
-    that shares most bands with others, which in a group of edited copies is the text
-    that they were made from.  Pairs of one class are left out.
+
+def _centre_pairs(rows: DataFrame) -> DataFrame:
+    """Every member of a group with the one that shares most bands with others.
+
+    In a group of edited copies that is the text that they were made from.
+    ``rows`` has ``group``, ``id`` and ``weight``.
     """
-    columns = [F.col("group"), F.col("id").alias("b"), F.col("class").alias("class_b")]
-    small = rows.where(F.col("size") <= small_size)
-    pairs = small.join(small.select(*columns), "group").where("id > b")
-    centres = rows.where(F.col("size") > small_size).groupBy("group").agg(F.max(F.struct("weight", "id", "class")).alias("c"))
-    stars = rows.join(centres.select("group", F.col("c.id").alias("b"), F.col("c.class").alias("class_b")), "group")
-    both = pairs.select("id", "b", "class", "class_b").unionByName(stars.select("id", "b", "class", "class_b"))
-    return both.where("class != class_b").select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct()
+    centres = rows.groupBy("group").agg(F.max(F.struct("weight", "id")).alias("c")).select("group", F.col("c.id").alias("b"))
+    return _ordered(rows.join(centres, "group").where("id != b")).distinct()
+
+
+def _group_pairs(rows: DataFrame) -> DataFrame:
+    """All pairs of different classes in a group.  ``rows`` has ``group``, ``id`` and ``class``."""
+    other = rows.select("group", F.col("id").alias("b"), F.col("class").alias("class_b"))
+    return _ordered(rows.join(other, "group").where("id > b and class != class_b"))
+
+
+def _run_counts(texts: DataFrame) -> np.ndarray:
+    """About how many texts have a run of words, by the run's counter."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, dtype=np.int64)
+        for batch in batches:
+            for at in range(0, len(batch), 512):
+                runs = distinct(*hash_shingles(*hash_words(batch.slice(at, 512).column("text"))))[0]
+                np.add.at(total, (runs % np.uint64(COUNTERS)).astype(np.int64), 1)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["counter", "n"])
+
+    sums = texts.select("text").mapInArrow(counted, "counter bigint, n bigint").groupBy("counter").agg(F.sum("n").alias("n"))
+    counts = np.zeros(COUNTERS, dtype=np.int64)
+    for batch in sums.toArrow().to_batches():
+        counts[batch.column("counter").to_numpy()] = batch.column("n").to_numpy()
+    return counts
+
+
+def rare_run_pairs(texts: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a``, ``b`` of different classes, among them all that share ``similarity`` of their runs.
+
+    ``texts`` has ``id``, ``class`` and ``text``.  With all runs in one order, rare ones first, a text
+    of n runs can miss fewer than (1 - similarity) n + 1 of them in a similar one, so one
+    of its first so many is also among the other's first.
+    """
+    common = texts.sparkSession.sparkContext.broadcast(_run_counts(texts))
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 512):
+                part = batch.slice(at, 512)
+                runs, sizes, _ = distinct(*hash_shingles(*hash_words(part.column("text"))))
+                text = np.repeat(np.arange(len(part)), sizes)
+                order = np.lexsort((runs, common.value[(runs % np.uint64(COUNTERS)).astype(np.int64)], text))
+                place = np.arange(len(runs)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                first = place <= sizes[text] - np.ceil(similarity * sizes[text] - 1e-6)
+                of = pa.array(text[first])
+                columns = [pa.array(runs[order][first].view(np.int64)), part.column("id").take(of), part.column("class").take(of)]
+                yield pa.RecordBatch.from_arrays(
+                    [*columns, pa.array(sizes[text][first]), pa.array(place[first])], ["run", "id", "class", "size", "place"]
+                )
+
+    rows = saved(texts.select("id", "class", "text").mapInArrow(rarest, "run bigint, id bigint, class bigint, size bigint, place bigint"))
+    # Of two classes at most one is the largest, so only members of the others look for partners.
+    groups = saved(
+        rows.groupBy("run")
+        .agg(F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high"), F.mode("class", True).alias("main"))
+        .where("low != high")
+        .select("run", "main", F.ceil(F.col("n") / SALTED).cast("int").alias("salts"))
+    )
+    shared = rows.join(groups, "run")
+    seekers = shared.where("class != main").withColumn("salt", F.pmod(F.xxhash64("id"), F.col("salts")).cast("int"))
+    others = shared.select(
+        "run",
+        F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"),
+        *[F.col(c).alias(f"{c}_b") for c in ("id", "class", "size", "place")],
+    )
+    # The most that two texts can share if this run is the first that both have.
+    most = F.least(F.col("size") - F.col("place"), F.col("size_b") - F.col("place_b"))
+    enough = most >= similarity / (1 + similarity) * (F.col("size") + F.col("size_b")) - 1e-6
+    found = seekers.join(others, ["run", "salt"]).where((F.col("class") != F.col("class_b")) & enough)
+    return _ordered(found.withColumnRenamed("id_b", "b")).distinct()
 
 
 def near_duplicate_classes(
@@ -151,7 +224,7 @@ def near_duplicate_classes(
     Equal texts are put together first, so a text that makes up a third of the table is
     compared once.  Groups of similar texts that agree in a band are first compared with
     their centre.  If that leaves several classes, small groups compare all pairs between
-    them, and larger ones are divided by a further band and compared again.
+    them, and texts of larger ones those pairs that share a rare run of words.
     """
     text = text_of(text_col)
     own = docs.select(
@@ -169,43 +242,18 @@ def near_duplicate_classes(
     weights = saved(rows.groupBy("id").agg(F.sum("size").alias("weight")))
     texts = saved(own.select("id", "text").join(weights.select("id"), "id", "left_semi").dropDuplicates(["id"]))
 
-    links = None
-    classes = weights.select("id", F.col("id").alias("class"))
-    step = 0
-    while True:
-        known = saved(rows.join(weights, "id").join(classes, "id"))
-        # At first every group of three or more is only compared with its centre.
-        small_size = min(SMALL << step, LARGEST_SMALL) if step else 2
-        pairs = saved(_candidate_pairs(known, small_size))
-        found = saved(_links(pairs, texts, similarity))
-        if links is None or not found.isEmpty():
-            links = found if links is None else links.unionByName(found)
-            components = component_ids(links)
-            classes = saved(
-                weights.select("id").join(components, "id", "left").select("id", F.coalesce("component", "id").alias("class"))
-            )
-        mixed_groups = (
-            known.where(F.col("size") > small_size)
-            .drop("class", "weight")
-            .join(classes, "id")
-            .groupBy("group")
-            .agg(F.min("class").alias("low"), F.max("class").alias("high"))
-            .where("low != high")
-        )
-        divided_group = F.xxhash64("group", F.get("bands", (F.col("band") + step + 1) % BANDS))
-        next_size = min(SMALL << (step + 1), LARGEST_SMALL)
-        undivided = (F.col("size") <= next_size) & (F.col("size") > small_size)
-        further = F.when(undivided, F.col("group")).otherwise(divided_group)
-        divided = (
-            rows.join(mixed_groups.select("group"), "group", "left_semi")
-            .join(nodes, "id")
-            .select("id", "band", further.alias("group"))
-        )
-        sizes = divided.groupBy("group").agg(F.count("*").alias("size")).where("size > 1")
-        rows = saved(divided.join(sizes, "group"))
-        step += 1
-        if step == BANDS or rows.isEmpty():
-            break
+    links = saved(_links(saved(_centre_pairs(rows.join(weights, "id"))), texts, similarity))
+    classes = saved(
+        weights.select("id").join(component_ids(links), "id", "left").select("id", F.coalesce("component", "id").alias("class"))
+    )
+    known = rows.where("size > 2").join(classes, "id")
+    divided = known.groupBy("group").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
+    left = saved(known.join(divided.select("group"), "group", "left_semi").select("group", "size", "id", "class"))
+    pairs = _group_pairs(left.where(F.col("size") <= SMALL))
+    large = saved(left.where(F.col("size") > SMALL).select("id", "class").distinct())
+    if not large.isEmpty():
+        pairs = pairs.unionByName(rare_run_pairs(texts.join(large, "id"), similarity))
+    links = links.unionByName(saved(_links(saved(pairs.distinct()), texts, similarity)))
     joined = component_ids(links.unionByName(copies))
     return members.select("id").join(joined, "id", "left").select(
         F.col("id").alias("doc_id"), F.coalesce("component", "id").alias("class_id")

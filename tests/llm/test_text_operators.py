@@ -155,6 +155,15 @@ def test_near_duplicates_match_brute_force(spark, docs):
     assert near_dedup.near_duplicate_classes(docs).count() == docs.count()
 
 
+def test_pairs_in_large_groups_are_found(spark):
+    """Texts 2k and 2k + 1 share 0.803 of their runs of words, and 0.779 with all others."""
+    passage, rows = some_text(50, 124), []
+    for k in range(600):
+        rows.append((k, f"{passage} {some_text(5000 + k // 2, 2)} {some_text(9000 + k, 15)}"))
+    found = near_dedup.near_duplicate_classes(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == {k: k // 2 * 2 for k in range(600)}
+
+
 def test_dart_signatures_agree_as_weighted_jaccard():
     items = np.arange(1, 4, dtype=np.uint64)
     weights = np.array([1.0, 2.5, 4.0, 1.0, 5.0, 1.0])
