@@ -8,7 +8,9 @@ equal conversations the one with the smallest id stays.  The rest is rendered.
 
 A digest is the exclusive or of the digests of its turns, each taken with the
 turn's place.  It can be put together from blocks of turns, so that a
-conversation of any length is never brought together in one task.
+conversation of any length is never brought together in one task.  Places come
+from sorting all turns in ranges, so blocks are of one size whatever the turns'
+numbers are.
 """
 
 from __future__ import annotations
@@ -18,31 +20,44 @@ from pyspark.sql import functions as F
 
 from petaline.llm.common import saved
 
-#: Turn numbers that are ordered and rendered together.
+#: Turns that are rendered together.
 BLOCK = 1024
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 
 
-def turn_prefixes(turns: DataFrame, block_size: int = BLOCK) -> DataFrame:
-    """Turns with the digest ``a``, ``b`` of everything up to them.
+def placed_turns(turns: DataFrame, block_size: int = BLOCK) -> DataFrame:
+    """Turns with their ``block`` and ``place`` in it, both from 0 without gaps.
 
-    Takes ``conv_id``, ``turn``, ``role``, ``text``; returns ``conv_id``, ``block``,
-    ``place`` (in the block), ``role``, ``text``, ``a``, ``b`` and ``last`` (whether
-    the conversation ends here).  Rows that are equal in all four columns are one
-    turn.  Turns are in order of their number (null after all others), role and
-    text.  Nulls: a missing role counts as ``user``, a missing text as empty, and
-    turns without ``conv_id`` form one conversation.
+    Takes ``conv_id``, ``turn``, ``role``, ``text``; returns ``conv_id``, ``block``, ``place``, ``role``
+    and ``text``.  Rows that are equal in all four columns are one turn.  Turns are in
+    order of their number (null after all others), role and text.  Nulls: a missing role
+    counts as ``user``, a missing text as empty, and turns without ``conv_id`` form one conversation.
     """
-    number = F.coalesce(F.col("turn").cast("bigint"), F.lit((1 << 62)))
     own = turns.select(
         "conv_id",
-        number.alias("turn"),
+        F.coalesce(F.col("turn").cast("bigint"), F.lit((1 << 62))).alias("turn"),
         F.coalesce("role", F.lit("user")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     ).distinct()
-    in_order = Window.partitionBy("conv_id", "block").orderBy("turn", "role", "text")
-    placed = own.withColumn("block", F.floor(F.col("turn") / block_size)).withColumn("place", F.row_number().over(in_order))
+    order = ("conv_id", "turn", "role", "text")
+    # Row numbers count up within a range, and ranges are numbered in order.
+    ranges = own.repartitionByRange(*order).sortWithinPartitions(*order)
+    rows = saved(ranges.select("conv_id", "role", "text", F.monotonically_increasing_id().alias("row")))
+    in_range = F.shiftright("row", 33)
+    parts = rows.groupBy("conv_id", in_range.alias("range")).agg(F.count("*").alias("n"), F.min("row").alias("first"))
+    earlier = Window.partitionBy("conv_id").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.select(
+        F.col("conv_id").alias("of"), F.col("range"), (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first")).alias("shift")
+    )
+    at = F.col("row") + F.col("shift")
+    return rows.join(starts, F.col("conv_id").eqNullSafe(F.col("of")) & (in_range == F.col("range"))).select(
+        "conv_id", F.floor(at / block_size).alias("block"), (at % block_size).alias("place"), "role", "text"
+    )
+
+
+def turn_prefixes(placed: DataFrame) -> DataFrame:
+    """Placed turns with the digest ``a``, ``b`` of everything up to them and ``last`` (whether the conversation ends here)."""
     turn = (F.col("block"), F.col("place"), F.col("role"), F.col("text"))
     so_far = Window.partitionBy("conv_id", "block").orderBy("place")
     within = placed.select(
@@ -89,11 +104,11 @@ def format_conversations(turns: DataFrame, block_size: int = BLOCK) -> DataFrame
     """Rendered text of all maximal conversations.
 
     Returns ``conv_id``, ``part``, ``n_turns``, ``n_logged`` and ``text``.  A
-    conversation is one row, part 0, unless its turn numbers reach ``block_size``;
+    conversation is one row, part 0, unless it has more than ``block_size`` turns;
     then it goes on in further parts, to be read in order.  Other columns are left
     out; an empty table gives no rows.
     """
-    prefixes = saved(turn_prefixes(turns, block_size))
+    prefixes = saved(turn_prefixes(placed_turns(turns, block_size)))
     kept = maximal_conversations(prefixes).select(F.col("conv_id").alias("kept"), "n_logged")
     rendered = F.concat(F.lit(TURN_START), "role", F.lit("\n"), "text", F.lit(TURN_END))
     return (

@@ -114,6 +114,15 @@ def test_longest_conversations_stay(spark):
         assert found[2] == "".join(f"<|im_start|>{r}\n{t}<|im_end|>\n" for r, t in turns)
 
 
+def test_turns_without_numbers_are_dealt_over_parts(spark):
+    """The turns are made up: one conversation has no numbers, another has one number for all."""
+    rows = [(c, t, "user", f"turn {k:03d}") for c, t in ((1, None), (2, 5), (None, None)) for k in range(50 + (c or 0))]
+    table = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string").repartition(7)
+    parts = sorted(chat_format.format_conversations(table, 8).collect(), key=lambda r: r.part)
+    assert [(r.conv_id, r.part, r.n_turns) for r in parts] == [(2, k, min(8, 52 - 8 * k)) for k in range(7)]
+    assert "".join(r.text for r in parts) == "".join(f"<|im_start|>user\nturn {k:03d}<|im_end|>\n" for k in range(52))
+
+
 def test_changed_paragraphs_are_recovered(spark):
     rng = random.Random(5)
     pairs = []
