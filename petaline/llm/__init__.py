@@ -12,6 +12,9 @@ pages or conversations:
 - ``chat_format``: longest logged conversations, rendered for training
 - ``mixing``: sampling of sources to target weights
 - ``packing``: documents packed into sequences of fixed length
+- ``token_counts``: size of documents in tokens
+- ``turn_repair``: cheapest repair of conversations with missing, repeated or misplaced turns
+- ``manifest``: digests that prove which documents a dataset holds
 - ``sharding``: stable assignment of documents to shards
 
 ``jobs`` applies them to stored tables.

@@ -20,12 +20,14 @@ from petaline.llm import (
     quality_model,
     quality_rules,
     sharding,
+    token_counts,
 )
 
 #: Weights that the sources get in turn.
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 SHARDS = tuple(f"shard-{k:03d}" for k in range(256))
 TOKENIZER = "word_bpe_49k.json"
+WORD_PIECES = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -99,3 +101,9 @@ def check_quality_rules(spark: SparkSession, tables: str) -> DataFrame:
     rows = quality_rules.ledger(_table(spark, tables, "documents"))
     base_failed = ~quality_rules.passes(quality_rules.BASE_POLICY)
     return rows.select("*", base_failed.alias("base_failed"), quality_rules.passes(quality_rules.CURRENT_POLICY).alias("kept"))
+
+
+def count_document_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is too long for one context."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], WORD_PIECES)
+    return token_counts.count_tokens(_table(spark, tables, "documents"), model)
