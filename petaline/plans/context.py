@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from petaline.functions.models import FeatureModel, LinearClassifier
@@ -156,6 +156,19 @@ def _default_model_run(t: Tables, degree: int) -> str:
     return row[0]
 
 
+def best_recorded_run(t: Tables) -> str:
+    """The finished classifier run with the highest recorded F1 whose feature model is there, ties to the smallest id."""
+    return _memo(("best", t), lambda: _best_recorded_run(t))
+
+
+def _best_recorded_run(t: Tables) -> str:
+    known = best_runs(t.runs, t.feature_models).where(F.col("degree").isNotNull())
+    row = known.orderBy(F.desc("f1_score"), "run_id").first()
+    if row is None:
+        raise ValueError("no finished classifier run with a recorded F1 and a feature model")
+    return row["run_id"]
+
+
 def feature_run_of(t: Tables, model_run_id: str) -> str | None:
     return run_reports.one_param(t.runs, model_run_id, "feature_run_id")
 
@@ -226,14 +239,6 @@ def scoring_model(t: Tables, model_run_id: str | None = None, root: str | None =
     return resolve_model(t, model_run_id or default_model_run(t))
 
 
-def predict_raw(rm: ResolvedModel, inputs: list[Column] | None = None) -> Column:
-    """Prediction from raw measurements: null when any input is null or NaN."""
-    from petaline.functions.models import all_valid
-
-    cols = inputs if inputs is not None else [F.col(c) for c in rm.feature_model.input_cols]
-    return F.when(all_valid(cols), rm.classifier.predict(rm.feature_model.terms(cols)))
-
-
 def labeled_feature_rows(t: Tables, feature_run_id: str, need_features: bool = True) -> DataFrame:
     """Rows of one feature run with a label (and features), one per ``row_id``."""
     fr = t.feature_rows.where(F.col("feature_run_id") == feature_run_id).where(F.col("class").isNotNull())
@@ -242,7 +247,6 @@ def labeled_feature_rows(t: Tables, feature_run_id: str, need_features: bool = T
     return fr.dropDuplicates(["row_id"])
 
 
-
 def scoring_models(t: Tables, usable_only: bool = True) -> list:
     """Every classifier run with weights as small values, with its feature model when present.
 

@@ -9,6 +9,7 @@ read back through the stored schema.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from collections.abc import Sequence
 
@@ -26,9 +27,9 @@ from petaline.plans.context import (
     ResolvedModel,
     Tables,
     default_feature_run,
-    labeled_feature_rows,
     scoring_model,
 )
+from petaline.plans.feature_tables import FeatureTable, feature_table, write_feature_table
 from petaline.plans.workspace import Workspace
 from petaline.sources import runs as run_reports
 from petaline.sources.csv_lines import parse_lines
@@ -79,7 +80,6 @@ def fit_features(
     input_cols: Sequence[str] = MEASUREMENTS,
 ) -> tuple[str, FeatureModel]:
     """Fit the feature pipeline, save it under a new feature run and record the run."""
-    import datetime as dt
     import uuid
 
     start = dt.datetime.now(dt.timezone.utc)
@@ -118,15 +118,7 @@ def fit_feature_model(spark: SparkSession, tables_dir: str, degree: int = 3, roo
     return _model_rows(spark, model, run_id)
 
 
-def _feature_table(specimens: DataFrame, model: FeatureModel) -> DataFrame:
-    valid = feat.valid_rows(specimens, model.input_cols)
-    return valid.select(
-        "specimen_id",
-        "loaded_at",
-        "class",
-        *MEASUREMENTS,
-        model.features().alias("features"),
-    )
+SPECIMEN_KEYS = ("specimen_id", "loaded_at")
 
 
 def materialize_features(
@@ -150,9 +142,7 @@ def materialize_features(
     model = ws.load_feature_model(feature_run_id)
     if str(model.degree) != degree_text.strip():
         raise ValueError(f"feature run {feature_run_id} records degree {degree_text} but its model has {model.degree}")
-    path = ws.dataset("interim", "specimen_features", degree_text)
-    write_dataset(_feature_table(t.specimens, model), path, mode=mode)
-    return read_dataset(spark, path)
+    return write_feature_table(ws, t.specimens, model, feature_run_id, SPECIMEN_KEYS, mode).rows
 
 
 def evaluate_labels(df: DataFrame, true_col: str = "class", pred_col: str = "prediction") -> list:
@@ -240,20 +230,28 @@ def train_classifier(
 ) -> DataFrame:
     """Split a stored feature table, train the L1 classifier, evaluate, record and save it.
 
+    The table is that of ``feature_run_id``, in the workspace ``root`` or the given tables.
     Returns per label ``label, test_rows, f1, macro_f1``.
     """
-    import datetime as dt
-
-    start = dt.datetime.now(dt.timezone.utc)
     t = Tables(spark, tables_dir)
-    feature_run_id = feature_run_id or default_feature_run(t)
     ws = Workspace.open(spark, tables_dir, root, "classifier")
-    rows = labeled_feature_rows(t, feature_run_id)
+    table = feature_table(t, feature_run_id or default_feature_run(t), root)
+    _, f1_rows = train_on(ws, table, fraction, seed, C, max_iter)
+    return spark.createDataFrame(f1_rows, F1_SCHEMA)
+
+
+def train_on(
+    ws: Workspace, table: FeatureTable, fraction: float = 0.25, seed: int = 0, C: float = 0.1, max_iter: int = 2000
+) -> tuple[str, list]:
+    """Split a feature table, train, evaluate, and save and record the classifier.
+
+    Returns the run id and the per-class F1 rows.
+    """
+    start = dt.datetime.now(dt.timezone.utc)
     result, f1_rows = split_train_evaluate(
-        rows, F.col("row_id"), ["row_id"], dense_values(F.col("features")), fraction, seed, C, max_iter, feature_run_id
+        table.labeled(), table.rank_key, table.keys, table.values, fraction, seed, C, max_iter, table.feature_run_id
     )
-    record_classifier(ws, result, f1_rows, C, max_iter, feature_run_id, start)
-    return spark.createDataFrame(f1_rows, F1_SCHEMA)
+    return record_classifier(ws, result, f1_rows, C, max_iter, table.feature_run_id, start), f1_rows
 
 
 def train_logistic_l1(
@@ -279,9 +277,9 @@ def train_logistic_l1(
     )
 
 
-def stored_predictions(rows: DataFrame, clf: LinearClassifier) -> DataFrame:
+def stored_predictions(rows: DataFrame, clf: LinearClassifier, values: F.Column | None = None) -> DataFrame:
     """Rows of a stored feature table with ``prediction``; a vector of another width fails."""
-    dense = require_width(dense_values(F.col("features")), clf.width)
+    dense = require_width(dense_values(F.col("features")) if values is None else values, clf.width)
     return rows.withColumn("_x", dense).withColumn(
         "prediction", F.when(F.col("_x").isNotNull(), clf.predict_array(F.col("_x")))
     )
@@ -294,13 +292,16 @@ def batch_score_features(
     root: str | None = None,
     mode: str = "error",
 ) -> DataFrame:
-    """Score the classifier's own stored feature rows and write predictions keyed by degree."""
+    """Score the feature table of the classifier's own feature run and write predictions keyed by degree.
+
+    Model and table are those of the workspace ``root``, if it has them.
+    """
     t = Tables(spark, tables_dir)
     rm = scoring_model(t, model_run_id, root)
     ws = Workspace.open(spark, tables_dir, root, "batch_score")
-    rows = t.feature_rows.where(F.col("feature_run_id") == rm.feature_run_id)
-    scored = stored_predictions(rows, rm.classifier).select("row_id", *MEASUREMENTS, "prediction")
-    path = ws.dataset("processed", "specimen_predictions", rm.feature_model.degree)
+    table = feature_table(t, rm.feature_run_id, root)
+    scored = stored_predictions(table.rows, rm.classifier, table.values).select(*table.keys, *MEASUREMENTS, "prediction")
+    path = ws.dataset("processed", "specimen_predictions", f"{rm.feature_model.degree}/{rm.model_run_id}")
     write_dataset(scored, path, mode=mode)
     return read_dataset(spark, path)
 
@@ -424,20 +425,11 @@ def features_then_classifier(
     root: str | None = None,
 ) -> DataFrame:
     """Fit features on all valid specimens, materialize them, then split, train and evaluate."""
-    import datetime as dt
-
-    start = dt.datetime.now(dt.timezone.utc)
     ws = Workspace.open(spark, tables_dir, root, "training_sequence")
     specimens = Tables(spark, tables_dir).read("specimens")
     feature_run_id, model = fit_features(spark, specimens, ws, degree)
-    path = ws.dataset("interim", "specimen_features", degree)
-    write_dataset(_feature_table(specimens, model), path)
-    table = read_dataset(spark, path)
-    rows = table.where(F.col("class").isNotNull()).dropDuplicates(["specimen_id", "loaded_at"])
-    result, f1_rows = split_train_evaluate(
-        rows, specimen_key(), ["specimen_id", "loaded_at"], F.col("features"), fraction, seed, C, max_iter, feature_run_id
-    )
-    record_classifier(ws, result, f1_rows, C, max_iter, feature_run_id, start)
+    table = write_feature_table(ws, specimens, model, feature_run_id, SPECIMEN_KEYS)
+    _, f1_rows = train_on(ws, table, fraction, seed, C, max_iter)
     return spark.createDataFrame(f1_rows, F1_SCHEMA)
 
 

@@ -18,8 +18,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from petaline.functions.models import MEASUREMENTS
+from petaline.sources.tables import RAW_SCHEMA
 
 FIELD = r',("[^"]*"(?=,|\z)|[^,]*)'
 """A comma and the field after it: all between two quotes if these enclose it, else up to the next comma."""
@@ -48,12 +49,30 @@ def parse_label(field: Column) -> Column:
     return F.when(v == "", F.lit(None).cast("string")).otherwise(v)
 
 
+def parse_value(field: Column, kind: T.DataType) -> Column:
+    """A field as a value of the given type; null when it is none."""
+    if isinstance(kind, T.StringType):
+        return parse_label(field)
+    if isinstance(kind, T.DoubleType):
+        return parse_number(field)
+    return F.trim(_unquote(field)).try_cast(kind)
+
+
+def parse_fields(
+    lines: DataFrame, line_col: str, schema: T.StructType, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """``keep`` columns plus one typed column per field of ``schema``, bound by position.
+
+    Missing fields are null and further ones are ignored.
+    """
+    text = F.regexp_replace(F.col(line_col), r"\r\z", "")
+    fields = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD), F.lit(1))
+    staged = lines.select(*keep, fields.alias("_f"))
+    typed = [parse_value(F.get("_f", F.lit(i)), f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
+    return staged.select(*keep, *typed)
+
+
 def parse_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
     """``keep`` columns plus the five typed fields, one row per non-empty line."""
     text = F.regexp_replace(F.col(line_col), r"\r\z", "")
-    staged = lines.select(*keep, text.alias("_text")).where(~F.col("_text").isin("", '""'))
-    fields = F.regexp_extract_all(F.concat(F.lit(","), "_text"), F.lit(FIELD), F.lit(1))
-    staged = staged.withColumn("_f", fields)
-    cols = [parse_number(F.get(F.col("_f"), i)).alias(name) for i, name in enumerate(MEASUREMENTS)]
-    cols.append(parse_label(F.get(F.col("_f"), len(MEASUREMENTS))).alias("class"))
-    return staged.select(*keep, *cols)
+    return parse_fields(lines.where(~text.isin("", '""')), line_col, RAW_SCHEMA, keep)

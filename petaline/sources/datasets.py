@@ -43,8 +43,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
-    """Both the data and the schema of the dataset at ``path`` finished writing."""
-    written = _fs_exists(spark, f"{path}/data/_SUCCESS") and _fs_exists(spark, f"{path}/schema/_SUCCESS")
+    """Both the data and the schema of the dataset at ``path`` finished writing.
+
+    Data that a stream appends to counts as written: its log names the files of finished batches.
+    """
+    written = any(_fs_exists(spark, f"{path}/data/{mark}") for mark in ("_SUCCESS", "_spark_metadata"))
+    written = written and _fs_exists(spark, f"{path}/schema/_SUCCESS")
     return written and not spark.read.text(f"{path}/schema").isEmpty()
 
 
@@ -108,17 +112,6 @@ def read_dataset(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
     return spark.read.schema(schema).format(fmt).load(f"{path}/data")
 
 
-def append_dataset(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
-    """Append rows to a dataset, writing its schema first when it is new."""
-    spark = df.sparkSession
-    if not _fs_exists(spark, f"{path}/schema/_SUCCESS"):
-        write_schema(spark, df.schema, f"{path}/schema")
-    writer = df.write.mode("append").format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(f"{path}/data")
-
-
 def content_stamp(spark: SparkSession, path: str) -> tuple[int, int, int]:
     """Number, total size and latest modification time of all files under ``path``.
 

@@ -31,6 +31,8 @@ from petaline.functions.models import MEASUREMENTS, with_prediction
 from petaline.operators.requests import score_requests
 from petaline.operators.validate import mark_valid
 from petaline.plans.context import ResolvedModel, Tables, default_feature_run, scoring_model
+from petaline.plans.feature_tables import dataset_of, features_of
+from petaline.plans.jobs import SPECIMEN_KEYS
 from petaline.plans.workspace import Workspace
 from petaline.sources.csv_lines import parse_lines
 from petaline.sources.datasets import path_exists, write_schema
@@ -93,13 +95,6 @@ def scored_specimens(stream: DataFrame, rm: ResolvedModel) -> DataFrame:
     return with_prediction(base, rm.feature_model, rm.classifier)
 
 
-def features_of(stream: DataFrame, rm_features) -> DataFrame:
-    from petaline.operators.features import valid_rows
-
-    valid = valid_rows(stream, rm_features.input_cols)
-    return valid.select("specimen_id", "loaded_at", "class", *MEASUREMENTS, rm_features.features().alias("features"))
-
-
 def _stream(t: Tables, name: str, source_dir: str | None) -> DataFrame:
     """Stream ``source_dir`` when given, else the table itself, be it one file or a folder of files."""
     if source_dir:
@@ -194,10 +189,10 @@ def stream_materialize_features(
     fm = ws.load_feature_model(feature_run_id)
     stream = _stream(t, "specimens", source_dir)
     marked = mark_valid(stream, fm.input_cols)
-    dataset = ws.dataset("interim", "specimen_features", fm.degree)
+    dataset = dataset_of(ws, feature_run_id, fm.degree)
     sink = f"{dataset}/data"
     qf = append_to(
-        features_of(marked.where(F.col("valid")), fm),
+        features_of(marked.where(F.col("valid")), fm, SPECIMEN_KEYS),
         sink,
         f"{ws.root}/checkpoints/features",
         schema_path=f"{dataset}/schema",
