@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +14,8 @@ from petaline.session import fresh_dir
 #: Words are what stands between these characters.
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
+#: Bytes of text that a worker cuts into words at once; a longer text is taken alone.
+SLICE_BYTES = 16 << 20
 
 
 def text_of(column: str = "text") -> Column:
@@ -31,3 +37,14 @@ def saved(df: DataFrame) -> DataFrame:
     path = fresh_dir(df.sparkSession, "steps")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def byte_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Consecutive ranges of texts with up to ``most`` bytes each."""
+    start, total = 0, 0
+    for row, size in enumerate(pc.binary_length(texts).to_pylist()):
+        if total and total + size > most:
+            yield start, row
+            start, total = row, 0
+        total += size
+    yield start, len(texts)

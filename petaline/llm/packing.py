@@ -15,21 +15,25 @@ that length.  The plan does not depend on the number of documents.
 
 from __future__ import annotations
 
+import functools
 import os
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from petaline.llm.common import saved, text_of
+from petaline.llm.common import byte_slices, saved, text_of
 
 SEQUENCE_LENGTH = 2048
 END_ID = 0
 #: Words whose ids a worker remembers.
 REMEMBERED = 1 << 19
+#: A stop or comma after a word.  Its last letter is one that stays a single letter in any normal form and case.
+STOP = r"([a-zß-öø-į])([.,]) "
 #: Pieces that are numbered together.
 RANK_GROUP = 1 << 16
 
@@ -138,10 +142,10 @@ def best_fit(histogram: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
 
 
 class WordEncoder:
-    """Encodes texts with tokenizers that split at white space and drop it.
+    """Encodes texts with tokenizers that drop white space and case and part letters from punctuation.
 
-    The ids of a text are then those of its words, and words that have been seen are not
-    tokenized again.
+    The ids of a text are then those of its words, and of the stops and commas after them.  Each distinct
+    word of a batch is looked up once, and words that have been seen are not tokenized again.
     """
 
     def __init__(self, path: str):
@@ -150,17 +154,34 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a text as little-endian 32-bit numbers."""
-        words = text.split(" ")
-        new = [w for w in set(words) if w not in self.known]
+    def word_ids(self, words: list[str]) -> list[bytes]:
+        """The ids of each word as little-endian 32-bit numbers."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
-            new = list(set(words))
-        if new:
-            for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[word] = np.array(encoded.ids, dtype="<u4").tobytes()
-        return b"".join(map(self.known.__getitem__, words))
+        new = [w for w in words if w not in self.known]
+        for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.known[word] = np.array(encoded.ids, dtype="<u4").tobytes()
+        return [self.known[w] for w in words]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after another, and how many each has."""
+        texts = pc.ascii_lower(pc.replace_substring(texts, "\n", " "))
+        cut = pc.split_pattern(pc.replace_substring_regex(texts, STOP, r"\1 \2 "), " ")
+        words = cut.flatten().dictionary_encode()
+        encoded = self.word_ids(words.dictionary.to_pylist())
+        ids = np.frombuffer(b"".join(encoded), dtype="<u4")
+        sizes = np.array([len(e) // 4 for e in encoded], dtype=np.int64)
+        word = words.indices.to_numpy()
+        lengths = sizes[word]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        shift = (np.cumsum(sizes) - sizes)[word] - ends[:-1]
+        return ids[np.repeat(shift, lengths) + np.arange(ends[-1])], np.diff(ends[cut.offsets.to_numpy() - cut.offsets[0].as_py()])
+
+
+@functools.lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of this process, which remembers words from one task to the next."""
+    return WordEncoder(path)
 
 
 def _pieces(tokenizer_path: str, length: int):
@@ -168,14 +189,17 @@ def _pieces(tokenizer_path: str, length: int):
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = WordEncoder(tokenizer_path)
+        encoder = word_encoder(tokenizer_path)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = encoder.encode(text.as_py()) + end
-                for piece, at in enumerate(range(0, len(ids), 4 * length)):
-                    part = ids[at : at + 4 * length]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
+            for a, b in byte_slices(batch.column("text")):
+                ids, counts = encoder.encode(batch.column("text").slice(a, b - a))
+                ends = np.cumsum(counts).tolist()
+                for doc_id, start, stop in zip(batch.column("doc_id")[a:b].to_pylist(), [0, *ends], ends):
+                    text = ids[start:stop].tobytes() + end
+                    for piece, at in enumerate(range(0, len(text), 4 * length)):
+                        part = text[at : at + 4 * length]
+                        rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
             columns = list(zip(*rows)) or [()] * 5
             kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
             yield pa.RecordBatch.from_arrays(

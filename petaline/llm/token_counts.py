@@ -17,10 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from petaline.llm.common import byte_slices
+
 #: Stands for a space in the vocabulary.
 SPACE = "▁"
-#: Bytes of text that are cut into words at once; a longer text is taken alone.
-SLICE_BYTES = 16 << 20
 #: Words whose counts a worker remembers.
 REMEMBERED = 1 << 19
 
@@ -109,17 +109,6 @@ class TokenCounter:
         counts[at] = np.array(found, dtype=np.int64)[which.ravel()]
 
 
-def _slices(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Consecutive ranges of rows with up to ``SLICE_BYTES`` each."""
-    start, total = 0, 0
-    for row, size in enumerate(sizes.tolist()):
-        if total and total + size > SLICE_BYTES:
-            yield start, row
-            start, total = row, 0
-        total += size
-    yield start, len(sizes)
-
-
 def count_tokens(
     docs: DataFrame, model_file: str, limit: int = 4096, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -137,7 +126,7 @@ def count_tokens(
         for batch in batches:
             texts = batch.column("text")
             sizes = pc.binary_length(texts).cast(pa.int64())
-            counts = [counter.count(texts.slice(a, b - a)) for a, b in _slices(sizes.to_numpy())]
+            counts = [counter.count(texts.slice(a, b - a)) for a, b in byte_slices(texts)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), sizes, pa.array(np.concatenate(counts))], ["doc_id", "n_bytes", "n_tokens"]
             )

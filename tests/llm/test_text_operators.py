@@ -241,6 +241,20 @@ def test_packing_loses_nothing(spark, docs):
     assert found == want
 
 
+def test_word_by_word_ids_are_the_tokenizers_own():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    from tokenizers import Tokenizer
+
+    rng = random.Random(2)
+    parts = ["Le", "été", "e\u0301", "İ", "Σ", "ΑΣ", "x", "7", "'s", "'", ".", ",", "...", " ", "\n", "\t", "  ", "\u00a0", "日本", "<|endoftext|>", "!"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(5000)]
+    texts = [t for t in texts if "<|" not in t or "|> " in t]
+    ids, counts = packing.WordEncoder(path).encode(pa.array(["", *texts])[1:])
+    expected = [e.ids for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    assert counts.tolist() == [len(e) for e in expected]
+    assert ids.tolist() == [i for e in expected for i in e]
+
+
 def test_plan_is_close_to_the_least_number_of_sequences():
     lengths = np.random.default_rng(1).integers(1, 257, 20000)
     histogram = np.bincount(lengths, minlength=257)

@@ -6,7 +6,7 @@ import random
 import pyarrow as pa
 import pytest
 
-from petaline.llm import token_counts
+from petaline.llm import common, token_counts
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +38,7 @@ def test_counts_equal_the_tokenizers_own(model_file, tokenizer):
     assert counts.tolist() == [len(ids) for ids in tokenizer.encode(texts)]
 
 
-def test_documents_with_odd_rows(spark, model_file, tokenizer, monkeypatch):
+def test_documents_with_odd_rows(spark, model_file, tokenizer):
     long = "word  and more words\n" * 20000
     rows = [(1, "A few words.", 7), (1, "A few words.", 7), (2, None, 7), (3, "", 7), (None, "  ", 7), (4, long, None)]
     docs = spark.createDataFrame(rows, "doc_id int, text string, n_tokens int")
@@ -50,9 +50,7 @@ def test_documents_with_odd_rows(spark, model_file, tokenizer, monkeypatch):
     assert token_counts.count_tokens(docs.limit(0), model_file).isEmpty()
 
 
-def test_texts_are_cut_into_slices_of_bounded_size(monkeypatch):
-    import numpy as np
-
-    monkeypatch.setattr(token_counts, "SLICE_BYTES", 10)
-    assert list(token_counts._slices(np.array([4, 4, 4, 30, 0, 1]))) == [(0, 2), (2, 3), (3, 4), (4, 6)]
-    assert list(token_counts._slices(np.array([], dtype=int))) == [(0, 0)]
+def test_texts_are_cut_into_slices_of_bounded_size():
+    texts = pa.array(["a" * n for n in (4, 4, 4, 30, 0, 1)])
+    assert list(common.byte_slices(texts, 10)) == [(0, 2), (2, 3), (3, 4), (4, 6)]
+    assert list(common.byte_slices(texts[:0])) == [(0, 0)]
