@@ -196,7 +196,10 @@ def record_classifier(
     feature_run_id: str | None,
     start,
 ) -> str:
-    """Save a trained classifier and its label list and record the run."""
+    """Save a trained classifier and its label list and record the run.
+
+    The tag ``converged`` tells whether training reached the optimum or ran out of iterations.
+    """
     import uuid
 
     run_id = uuid.uuid4().hex
@@ -213,6 +216,7 @@ def record_classifier(
         {"f1_score": macro, "n_iter_": float(result.n_iter)},
         start_time=start,
         artifact_uri=ws.models.path(run_id, ""),
+        tags={"converged": str(result.converged).lower()},
         run_id=run_id,
     )
     return run_id

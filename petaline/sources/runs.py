@@ -95,7 +95,7 @@ class RunTable:
             artifact_uri or f"{self.path}/{run_id}",
             {str(k): str(v) for k, v in params.items()},
             points,
-            dict(tags or {"user": user_id, "source.type": "JOB", "source.name": "petaline"}),
+            {"user": user_id, "source.type": "JOB", "source.name": "petaline", **(tags or {})},
         )
         df = self.spark.createDataFrame([row], RUNS_SCHEMA)
         df.write.mode("append").partitionBy("experiment").parquet(self.path)
