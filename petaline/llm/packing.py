@@ -32,8 +32,12 @@ SEQUENCE_LENGTH = 2048
 END_ID = 0
 #: Words whose ids a worker remembers.
 REMEMBERED = 1 << 19
+#: Words that are tokenized at once; what the tokenizer returns takes far more memory than their ids.
+TOGETHER = 1 << 13
 #: A stop or comma after a word.  Its last letter is one that stays a single letter in any normal form and case.
 STOP = r"([a-zß-öø-į])([.,]) "
+#: Bytes of text that are encoded at once; a longer text is taken alone.
+SLICE_BYTES = 8 << 20
 #: Pieces that are numbered together.
 RANK_GROUP = 1 << 16
 
@@ -159,8 +163,10 @@ class WordEncoder:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         new = [w for w in words if w not in self.known]
-        for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(encoded.ids, dtype="<u4").tobytes()
+        for at in range(0, len(new), TOGETHER):
+            part = new[at : at + TOGETHER]
+            for word, encoded in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                self.known[word] = np.array(encoded.ids, dtype="<u4").tobytes()
         return [self.known[w] for w in words]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -192,7 +198,7 @@ def _pieces(tokenizer_path: str, length: int):
         encoder = word_encoder(tokenizer_path)
         for batch in batches:
             rows = []
-            for a, b in byte_slices(batch.column("text")):
+            for a, b in byte_slices(batch.column("text"), SLICE_BYTES):
                 ids, counts = encoder.encode(batch.column("text").slice(a, b - a))
                 ends = np.cumsum(counts).tolist()
                 for doc_id, start, stop in zip(batch.column("doc_id")[a:b].to_pylist(), [0, *ends], ends):
