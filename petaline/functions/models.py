@@ -171,14 +171,14 @@ def inputs_by_name(names: Column, available: Sequence[str] = MEASUREMENTS) -> Co
     return F.transform(names, pick)
 
 
-def with_prediction(
+def with_scores(
     df,
     features: FeatureModel,
     classifier: LinearClassifier,
     inputs: Sequence[str] | None = None,
-    output: str = "prediction",
+    output: str = "scores",
 ):
-    """``df`` with a prediction from its raw inputs; null when an input is null or NaN.
+    """``df`` with the score of every label, in their order; null when an input is null or NaN.
 
     Standardized inputs, terms and scores are separate projections, so each
     is computed once per row (an expression under a conditional branch is
@@ -199,6 +199,23 @@ def with_prediction(
         *keep, "_ok", *[t.alias(n) for t, n in zip(expand_columns([F.col(c) for c in z_cols], features.degree), t_cols)]
     )
     staged = staged.select(*keep, "_ok", F.array(*classifier.scores([F.col(c) for c in t_cols])).alias("_s"))
-    return staged.select(
-        *keep, F.when(F.col("_ok"), argmax_label(F.col("_s"), list(classifier.labels))).alias(output)
-    )
+    return staged.select(*keep, F.when(F.col("_ok"), F.col("_s")).alias(output))
+
+
+def with_prediction(
+    df,
+    features: FeatureModel,
+    classifier: LinearClassifier,
+    inputs: Sequence[str] | None = None,
+    output: str = "prediction",
+):
+    """``df`` with a prediction from its raw inputs; null when an input is null or NaN."""
+    scored = with_scores(df, features, classifier, inputs, "_scores")
+    label = F.when(F.col("_scores").isNotNull(), argmax_label(F.col("_scores"), list(classifier.labels)))
+    return scored.select(*df.columns, label.alias(output))
+
+
+def probabilities(scores: Column) -> Column:
+    """The labels' probabilities by their scores, which may be of any size: only differences to the highest count."""
+    shares = F.transform(scores, lambda s: F.exp(s - F.array_max(scores)))
+    return F.transform(shares, lambda s: s / F.aggregate(shares, F.lit(0.0), lambda total, x: total + x))

@@ -73,6 +73,10 @@ SCORE_REQUESTS_SCHEMA = T.StructType(
     ]
 )
 
+REQUEST_LABELS_SCHEMA = T.StructType(
+    [_f("request_id", _L), _f("row_no", _L), _f("confirmed_at", _TS), _f("class", _S)]
+)
+
 METRIC_POINT = T.StructType(
     [_f("key", _S), _f("value", _D), _f("timestamp", _TS), _f("step", _L)]
 )
@@ -118,6 +122,7 @@ SCHEMAS = {
     "measurement_lines": MEASUREMENT_LINES_SCHEMA,
     "feature_rows": FEATURE_ROWS_SCHEMA,
     "score_requests": SCORE_REQUESTS_SCHEMA,
+    "request_labels": REQUEST_LABELS_SCHEMA,
     "runs": RUNS_SCHEMA,
     "feature_models": FEATURE_MODELS_SCHEMA,
     "classifier_weights": CLASSIFIER_WEIGHTS_SCHEMA,
