@@ -31,13 +31,13 @@ from petaline.llm.common import byte_slices, saved, text_of
 SEQUENCE_LENGTH = 2048
 END_ID = 0
 #: Words whose ids a worker remembers.
-REMEMBERED = 1 << 19
+REMEMBERED = 3 << 17
 #: Words that are tokenized at once; what the tokenizer returns takes far more memory than their ids.
 TOGETHER = 1 << 13
 #: A stop or comma after a word.  Its last letter is one that stays a single letter in any normal form and case.
 STOP = r"([a-zß-öø-į])([.,]) "
 #: Bytes of text that are encoded at once; a longer text is taken alone.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 #: Pieces that are numbered together.
 RANK_GROUP = 1 << 16
 
