@@ -100,7 +100,10 @@ def check_quality_rules(spark: SparkSession, tables: str) -> DataFrame:
     """Measurements and failed rules of every document, and whether the current policy keeps it."""
     rows = quality_rules.ledger(_table(spark, tables, "documents"))
     base_failed = ~quality_rules.passes(quality_rules.BASE_POLICY)
-    return rows.select("*", base_failed.alias("base_failed"), quality_rules.passes(quality_rules.CURRENT_POLICY).alias("kept"))
+    kept = quality_rules.passes(quality_rules.CURRENT_POLICY)
+    measured = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    others = [c for c in rows.columns if c not in measured]
+    return rows.select(*measured, base_failed.alias("base_failed"), kept.alias("kept"), *others)
 
 
 def count_document_tokens(spark: SparkSession, tables: str) -> DataFrame:

@@ -106,8 +106,11 @@ def identify(docs: DataFrame, model: dict[str, np.ndarray]) -> DataFrame:
     Takes ``doc_id``, ``text``, ``declared`` (from markup), ``suffix`` and ``host``; each may be
     null and then gives no evidence of its own.  A declared language is compared by its
     first two letters.  An empty text is judged by the rest of the evidence.  The host's
-    languages are counted without the row itself.
+    languages are counted without the row itself.  A model that knows no language leaves both null.
     """
+    if not model:
+        unknown = [F.lit(None).cast("string").alias("language"), F.lit(None).cast("double").alias("probability")]
+        return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), *unknown)
     languages = list(model)
     n = len(languages)
     rows = docs.select(

@@ -5,7 +5,8 @@ repeated more than ``max_epochs`` times.  Sources that would be are held at
 that limit and what they cannot give is shared among the others by weight,
 until none is above its limit.  A target of 2.4 times a source's size takes
 each document twice and a seeded choice of documents, 40 % of the source by
-size, a third time.
+size, a third time.  That choice is a run of documents in hash order, but for
+the last few, which are the ones whose sizes best add up to what is missing.
 
 Only sums per source, and per hash range of a source, are ever brought
 together, so a source that holds most of the corpus is no harder than others.
@@ -20,8 +21,12 @@ from pyspark.sql import functions as F
 
 from petaline.llm.common import WORD, saved, text_of
 
-#: Hash ranges of a source, of which the first ones get the fractional repetition.
-RANGES = 4096
+#: A source is cut into 2 to this power hash ranges, of which the first ones get the fractional repetition.
+RANGE_BITS = 12
+#: Documents on either side of the end of those that are chosen one by one.
+SINGLE = 32
+#: Sizes are rounded to this part of what is missing when documents are chosen one by one.
+PRECISION = 1 << 20
 
 
 def word_count(text_col: str = "text") -> Column:
@@ -60,6 +65,77 @@ def water_fill(sources: DataFrame, total: float, max_epochs: float) -> DataFrame
     return sources.withColumn("target", target)
 
 
+def closest_subset(sizes: Sequence[int], goal: float) -> list[int]:
+    """Positions of the sizes whose sum comes nearest to ``goal``.
+
+    Keeps the sums that the first sizes can reach as the bits of one number each.
+    """
+    unit = max(1.0, goal / PRECISION)
+    steps, aim = [round(s / unit) for s in sizes], max(0, round(goal / unit))
+    # More than twice the goal is further off than nothing at all.
+    mask = (1 << 2 * aim + 1) - 1
+    reached = [1]
+    for step in steps:
+        reached.append((reached[-1] | reached[-1] << step if step <= 2 * aim else reached[-1]) & mask)
+    below = (reached[-1] & (1 << aim + 1) - 1).bit_length() - 1
+    more = reached[-1] >> aim
+    above = aim + (more & -more).bit_length() - 1 if more else below
+    left, chosen = (above if above - aim < aim - below else below), []
+    for k in range(len(steps) - 1, -1, -1):
+        if not reached[k] >> left & 1:
+            chosen.append(k)
+            left -= steps[k]
+    return chosen[::-1]
+
+
+def _chosen(sizes: DataFrame, ranges: DataFrame, rates: DataFrame) -> DataFrame:
+    """The documents of each source (``of``) whose sizes come nearest to ``part``.
+
+    They are those of hash ranges up to ``whole_ranges``, those with a place up to ``up_to``, and the
+    places in ``single``.  Only documents of the few ranges around the end are put in order.
+    """
+    source = Window.partitionBy("source")
+    fits = F.col("filled") <= F.col("part")
+    ends = (
+        ranges.withColumn("filled", F.sum("size").over(source.orderBy("range")))
+        .withColumn("docs", F.sum("docs").over(source.orderBy("range")))
+        .join(rates.select(F.col("source").alias("of"), "part"), F.col("source").eqNullSafe(F.col("of")))
+        .withColumn("inside", F.coalesce(F.max(F.when(fits, F.col("docs"))).over(source), F.lit(0)))
+        .withColumn("outside", F.min(F.when(~fits, F.col("docs"))).over(source))
+    )
+    early = fits & (F.col("docs") <= F.col("inside") - SINGLE)
+    beyond = 1 << RANGE_BITS
+    ends = saved(
+        ends.groupBy("of", "part").agg(
+            F.coalesce(F.max(F.when(early, F.col("range"))), F.lit(-beyond)).alias("whole_ranges"),
+            F.coalesce(F.max(F.when(early, F.col("filled"))), F.lit(0)).alias("base"),
+            F.coalesce(F.min(F.when(F.col("docs") >= F.col("outside") + SINGLE, F.col("range"))), F.lit(beyond)).alias("last_range"),
+        )
+    )
+    in_range = F.shiftright("place", 64 - RANGE_BITS)
+    of = Window.partitionBy("of")
+    near = (
+        sizes.join(ends, F.col("source").eqNullSafe(F.col("of")))
+        .where((in_range > F.col("whole_ranges")) & (in_range <= F.col("last_range")))
+        .groupBy("of", "part", "whole_ranges", "base", "place")
+        .agg(F.sum("size").alias("size"))
+        .withColumn("filled", F.col("base") + F.sum("size").over(of.orderBy("place")))
+        .withColumn("number", F.row_number().over(of.orderBy("place")))
+        .withColumn("after", F.col("number") - F.count(F.when(fits, 1)).over(of))
+    )
+    sure, open_ = F.col("after") <= -SINGLE, (F.col("after") > -SINGLE) & (F.col("after") <= SINGLE)
+    found = near.groupBy("of", "part", "whole_ranges", "base").agg(
+        F.max(F.when(sure, F.col("place"))).alias("up_to"),
+        F.max(F.when(sure, F.col("filled"))).alias("filled"),
+        F.sort_array(F.collect_list(F.when(open_, F.struct("place", "size")))).alias("near"),
+    )
+    closest = F.udf(closest_subset, "array<int>", useArrow=False)
+    missing = (F.col("part") - F.coalesce("filled", "base")).cast("double")
+    return found.withColumn("positions", closest("near.size", missing)).select(
+        "of", "whole_ranges", "up_to", F.transform("positions", lambda k: F.get("near.place", k)).alias("single")
+    )
+
+
 def mix(
     docs: DataFrame,
     weights: Sequence[float] | DataFrame,
@@ -85,11 +161,10 @@ def mix(
     marked = docs.select(
         F.struct("*").alias("row"), F.col(source_col).cast("string").alias("source"), word_count(text_col).alias("size"), place.alias("place")
     )
-    in_range = F.pmod(F.col("place"), F.lit(RANGES)).alias("range")
     sizes = saved(marked.select("source", "size", "place"))
 
-    ranges = sizes.groupBy("source", in_range).agg(F.sum("size").alias("size"))
-    ranges = saved(ranges)
+    in_range = F.shiftright("place", 64 - RANGE_BITS)
+    ranges = saved(sizes.groupBy("source", in_range.alias("range")).agg(F.sum("size").alias("size"), F.count("*").alias("docs")))
     sources = ranges.groupBy("source").agg(F.sum("size").alias("source_size"))
     if isinstance(weights, DataFrame):
         given = weights.select(F.col("source").alias("named"), F.col("weight").cast("double").alias("weight"))
@@ -101,39 +176,10 @@ def mix(
     rates = water_fill(sources, float(total), max_epochs)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     rates = rates.withColumn("whole", F.floor(rate)).withColumn("part", F.col("target") - F.col("whole") * F.col("source_size"))
-
-    # Whole ranges as far as they fit into the fractional repetition ...
-    other = ranges.select(F.col("source").alias("of"), "range", F.col("size").alias("range_size"))
-    running = F.sum("range_size").over(Window.partitionBy("of").orderBy("range"))
-    fitting = (
-        other.withColumn("running", running)
-        .join(rates, F.col("of").eqNullSafe(F.col("source")))
-        .where(F.col("running") <= F.col("part"))
-        .groupBy("of")
-        .agg(F.max("range").alias("last"), F.max("running").alias("filled"))
-    )
-    plan = saved(
-        rates.join(fitting, F.col("source").eqNullSafe(F.col("of")), "left")
-        .drop("of")
-        .fillna({"last": -1, "filled": 0})
-        .withColumn("missing", F.col("part") - F.col("filled"))
-    )
-    # ... then the one document beyond them that comes nearest to what is missing.
-    gap = F.abs(F.col("size") - F.col("missing"))
-    nearest = (
-        sizes.withColumnRenamed("source", "of")
-        .join(plan, F.col("of").eqNullSafe(F.col("source")))
-        .where((F.pmod(F.col("place"), F.lit(RANGES)) > F.col("last")) & (gap < F.col("missing")))
-        .groupBy("of")
-        .agg(F.min(F.struct(gap.alias("gap"), "place")).alias("nearest"))
-    )
-    plan = (
-        plan.join(nearest, F.col("source").eqNullSafe(F.col("of")), "left")
-        .select(F.col("source").alias("of"), "source_size", "target", "whole", "last", F.col("nearest.place").alias("extra"))
-    )
-    again = (F.pmod(F.col("place"), F.lit(RANGES)) <= F.col("last")) | F.coalesce(F.col("place") == F.col("extra"), F.lit(False))
-    return marked.join(saved(plan), F.col("source").eqNullSafe(F.col("of"))).select(
-        "row", "size", "source_size", "target", (F.col("whole") + again.cast("int")).cast("int").alias("copies")
+    plan = saved(rates.join(_chosen(sizes, ranges, rates), F.col("source").eqNullSafe(F.col("of")), "left").drop("of"))
+    again = (in_range <= F.col("whole_ranges")) | (F.col("place") <= F.col("up_to")) | F.array_contains("single", F.col("place"))
+    return marked.join(plan.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).select(
+        "row", "size", "source_size", "target", (F.col("whole") + F.coalesce(again, F.lit(False)).cast("int")).cast("int").alias("copies")
     )
 
 

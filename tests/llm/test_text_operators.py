@@ -87,6 +87,31 @@ def test_mix_reaches_targets_within_limits(spark):
     assert mixed.groupby("source").target.first().sum() == pytest.approx(total)
 
 
+def test_mix_of_few_documents_is_the_best_choice(spark):
+    rng = random.Random(3)
+    rows = [(k, " ".join(["w"] * rng.choice([3, 40, 170, 900])) + " w" * rng.randint(0, 9), f"s{k % 12:02}", 0, "") for k in range(120)]
+    mixed = mixing.mix(spark.createDataFrame(rows, DOCS), (5.0, 2.0, 1.0)).select("row.source", "size", "source_size", "target", "copies").toPandas()
+    for _, part in mixed.groupby("source"):
+        target, whole = part.target.iloc[0], int(part.target.iloc[0] // part.source_size.iloc[0])
+        sums = {0}
+        for size in part["size"]:
+            sums |= {s + size for s in sums}
+        best = min(abs(whole * part.source_size.iloc[0] + s - target) for s in sums)
+        assert abs((part["size"] * part.copies).sum() - target) <= best + 1
+
+
+def test_sizes_chosen_one_by_one_come_nearest():
+    rng = random.Random(5)
+    for _ in range(200):
+        sizes, goal = [rng.randint(0, 60) for _ in range(rng.randint(0, 9))], rng.uniform(0, 200)
+        sums = {0}
+        for size in sizes:
+            sums |= {s + size for s in sums}
+        chosen = mixing.closest_subset(sizes, goal)
+        assert abs(sum(sizes[k] for k in chosen) - goal) <= min(abs(s - goal) for s in sums) + 1
+    assert mixing.closest_subset([10**12, 3 * 10**12], 3.1e12) == [1]
+
+
 def test_mix_takes_odd_and_no_rows(docs):
     mixed = mixing.mix(docs, (1.0,))
     assert mixed.count() == docs.count()
@@ -289,6 +314,13 @@ def test_language_follows_text_and_evidence(spark):
     assert {r.doc_id: r.language for r in found if r.doc_id is not None} == {**{k: lang for k, _, lang in rows}, 90: "de"}
 
 
+def test_no_language_is_known_without_labelled_texts(spark, docs):
+    rows = docs.select("doc_id", "text", *[F.lit(None).cast("string").alias(c) for c in ("lang", "declared", "suffix", "host")])
+    model = language_id.train(rows)
+    assert {tuple(r[1:]) for r in language_id.identify(rows, model).collect()} == {(None, None)}
+    assert language_id.identify(rows.limit(0), language_id.train(rows.limit(0))).count() == 0
+
+
 def test_declared_language_is_found_anywhere_and_on_any_page(spark):
     late = f"<!-- {'x' * 5000} --><html lang='fr'>"
     rows = [(1, "http://a.example/en/7", late), (2, "http://b.example/en/8", "<html>"), (3, "http://c.example/en/8", '<html lang="de">')]
