@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -48,3 +49,21 @@ def byte_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int,
             start, total = row, 0
         total += size
     yield start, len(texts)
+
+
+def small_batches(batch: pa.RecordBatch, *texts: str, rows: int = 512, most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch with up to ``rows`` rows whose ``texts`` columns hold up to ``most`` bytes together.
+
+    A longer row comes alone.  Arrays over all words of a part take many times its texts' bytes.
+    """
+    size = np.zeros(len(batch), dtype=np.int64)
+    for column in texts:
+        size += pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    ends, at = np.cumsum(size), 0
+    while at < len(batch):
+        full = int(np.searchsorted(ends, ends[at] - size[at] + most, "right"))
+        to = min(max(full, at + 1), at + rows, len(batch))
+        yield batch.slice(at, to - at)
+        at = to
+    # Workers outlive their tasks, and what Arrow keeps for later counts against the executor.
+    pa.default_memory_pool().release_unused()

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from petaline.llm.common import saved, text_of
+from petaline.llm.common import saved, small_batches, text_of
 from petaline.llm.components import component_ids
 from petaline.llm.word_hashes import distinct, hash_shingles, hash_words, mixed
 
@@ -87,8 +87,7 @@ def dart_signatures(elements: np.ndarray, counts: np.ndarray, weights: np.ndarra
 
 def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for at in range(0, len(batch), 512):
-            part = batch.slice(at, 512)
+        for part in small_batches(batch, "text"):
             elements, counts, _ = distinct(*hash_shingles(*hash_words(part.column("text"))))
             signature = dart_signatures(elements, counts, np.ones(len(elements)), BANDS * ROWS)
             keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(part), 1))
@@ -101,8 +100,7 @@ def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _similarities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for at in range(0, len(batch), 256):
-            part = batch.slice(at, 256)
+        for part in small_batches(batch, "text_a", "text_b"):
             sides = [distinct(*hash_shingles(*hash_words(part.column(c))))[:2] for c in ("text_a", "text_b")]
             shingles = np.concatenate([s for s, _ in sides])
             pair = np.concatenate([np.repeat(np.arange(len(part)), n) for _, n in sides])
@@ -151,8 +149,8 @@ def _run_counts(texts: DataFrame) -> np.ndarray:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, dtype=np.int64)
         for batch in batches:
-            for at in range(0, len(batch), 512):
-                runs = distinct(*hash_shingles(*hash_words(batch.slice(at, 512).column("text"))))[0]
+            for part in small_batches(batch, "text"):
+                runs = distinct(*hash_shingles(*hash_words(part.column("text"))))[0]
                 np.add.at(total, (runs % np.uint64(COUNTERS)).astype(np.int64), 1)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["counter", "n"])
@@ -175,8 +173,7 @@ def rare_run_pairs(texts: DataFrame, similarity: float) -> DataFrame:
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 512):
-                part = batch.slice(at, 512)
+            for part in small_batches(batch, "text"):
                 runs, sizes, _ = distinct(*hash_shingles(*hash_words(part.column("text"))))
                 text = np.repeat(np.arange(len(part)), sizes)
                 order = np.lexsort((runs, common.value[(runs % np.uint64(COUNTERS)).astype(np.int64)], text))

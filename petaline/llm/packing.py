@@ -211,6 +211,7 @@ def _pieces(tokenizer_path: str, length: int):
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, kind) for c, kind in zip(columns, kinds)], ["doc_id", "piece", "start", "length", "ids_crc32"]
             )
+            pa.default_memory_pool().release_unused()
 
     return cut
 

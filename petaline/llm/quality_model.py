@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from petaline.llm.common import text_of
+from petaline.llm.common import small_batches, text_of
 from petaline.llm.word_hashes import distinct, hash_words, mixed, plain_bytes, text_bytes
 
 FEATURES = 1 << 18
@@ -149,8 +149,7 @@ def score(docs: DataFrame, model: OrdinalModel, keep_from: float = 0.6) -> DataF
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 1024):
-                part = batch.slice(at, 1024)
+            for part in small_batches(batch, "text"):
                 chances = grade_chances(OrdinalModel(*shared.value), *text_features(part.column("text")))
                 expected = chances @ np.arange(chances.shape[1])
                 yield pa.RecordBatch.from_arrays(
