@@ -8,7 +8,8 @@ classifier the scores are one matrix product, and the batch is reduced on
 the spot to ``(run_id, true_label, predicted_label, rows)`` counts.  Only
 those counts are shuffled; Spark sums them per run afterwards.
 
-The models travel with the task closure; their total size is checked first.
+The models travel with the task closure, so callers with very many of them score
+one group at a time (see :func:`petaline.plans.context.model_groups`).
 """
 
 from __future__ import annotations
@@ -24,9 +25,6 @@ from pyspark.sql import functions as F
 from petaline.functions.models import FeatureModel, LinearClassifier
 from petaline.functions.polynomial import term_factor_lists
 
-MAX_MODEL_NUMBERS = 5_000_000
-"""Upper bound on the coefficients shipped to every task."""
-
 COUNTS_SCHEMA = "run_id string, true_label string, predicted_label string, rows long"
 
 
@@ -77,7 +75,6 @@ def confusion_from_raw(
     label_col: str = "class",
 ) -> DataFrame:
     """Confusion counts of every model on rows of raw inputs (all rows valid)."""
-    _check_size(models)
     by_features: dict[FeatureModel, list[ScoringModel]] = {}
     for m in models:
         by_features.setdefault(m.features, []).append(m)
@@ -122,7 +119,6 @@ def confusion_from_stored(
     label_col: str = "class",
 ) -> DataFrame:
     """Confusion counts of every model on stored feature vectors of its own feature run."""
-    _check_size(models)
     by_run: dict[str, list[ScoringModel]] = {}
     for m in models:
         by_run.setdefault(m.feature_run_id, []).append(m)
@@ -149,9 +145,3 @@ def confusion_from_stored(
 
     counts = df.select(key_col, features_col, label_col).mapInPandas(score, COUNTS_SCHEMA)
     return counts.groupBy("run_id", "true_label", "predicted_label").agg(F.sum("rows").alias("rows"))
-
-
-def _check_size(models: Sequence[ScoringModel]) -> None:
-    total = sum(len(m.classifier.labels) * (m.classifier.width + 1) for m in models)
-    if total > MAX_MODEL_NUMBERS:
-        raise ValueError(f"{total} coefficients are too many to ship to every task")

@@ -4,8 +4,9 @@ A request row carries its own ``rows`` array, so it is scored in place with
 higher-order functions (standardize, expand, score and arg-max inside
 ``transform``), keeping the row order without any explode or regrouping
 shuffle.  The requested model is attached by a join on run id against the
-small model table, broadcast after a size check, so a model requested by
-half of all traffic causes no skew.
+usable models.  These are stored first, so Spark knows their size: it
+broadcasts them while they are small, and then a model requested by half of
+all traffic causes no skew.  Beyond that it splits such a model's requests.
 
 A request is all or nothing: ``error`` is ``unknown_model`` when the run
 has no usable model, ``no_rows`` when ``rows`` is null or empty, and
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from petaline.functions.models import argmax_label, model_scores, model_standardize
 from petaline.functions.polynomial import expand_array
-from petaline.operators.sizing import broadcast_if_small
+from petaline.session import stored
 
 
 def _bad_row(r: Column, n_inputs: Column) -> Column:
@@ -52,7 +53,7 @@ def score_requests(requests: DataFrame, models: DataFrame, n_inputs: int = 4) ->
         "intercepts",
         "weights",
     )
-    joined = requests.join(broadcast_if_small(usable), "model_run_id", "left")
+    joined = requests.join(stored(usable, "models"), "model_run_id", "left")
 
     error = (
         F.when(F.col("_known").isNull(), F.lit("unknown_model"))

@@ -117,14 +117,15 @@ _RESOLVED: dict = {}
 """Resolved models per tables folder, keyed on the files of its model tables."""
 
 
-def _stamp(t: Tables) -> tuple:
+def model_stamp(t: Tables) -> tuple:
+    """Changes when a file of the run and model tables does."""
     return tuple(
         content_stamp(t.spark, table_path(t.tables_dir, n)) for n in ("runs", "feature_models", "classifier_weights")
     )
 
 
 def _memo(key: tuple, compute):
-    full = key + (_stamp(key[1]),)
+    full = key + (model_stamp(key[1]),)
     plain = tuple(k.tables_dir if isinstance(k, Tables) else k for k in full)
     if plain not in _RESOLVED:
         _RESOLVED[plain] = compute()
@@ -247,28 +248,38 @@ def labeled_feature_rows(t: Tables, feature_run_id: str, need_features: bool = T
     return fr.dropDuplicates(["row_id"])
 
 
-def scoring_models(t: Tables, usable_only: bool = True) -> list:
-    """Every classifier run with weights as small values, with its feature model when present.
+MODEL_NUMBERS = 5_000_000
+"""Coefficients of the models that are scored in one pass over the rows."""
 
-    With ``usable_only`` runs whose feature model is missing or whose width
-    does not match are left out.  The tables are small and their size is
-    checked before they are collected.
+
+def model_groups(t: Tables, most: int = MODEL_NUMBERS) -> int:
+    """How many groups of classifier runs have about ``most`` coefficients each."""
+    total = t.classifier_weights.agg(F.sum(F.size("weights") + 1)).first()[0]
+    return max(1, -(-(total or 0) // most))
+
+
+def scoring_models(t: Tables, usable_only: bool = True, groups: int = 1, group: int = 0) -> list:
+    """The classifier runs of one group as small values, with their feature models when present.
+
+    Runs are dealt to ``groups`` by a hash of their id.  With ``usable_only`` runs whose
+    feature model is missing or whose width does not match are left out.
     """
-    return _memo(("scoring", t, usable_only), lambda: _scoring_models(t, usable_only))
+    if groups == 1:
+        return _memo(("scoring", t, usable_only), lambda: _scoring_models(t, t.classifier_weights, usable_only))
+    dealt = F.pmod(F.xxhash64("run_id"), F.lit(groups)) == group
+    return _scoring_models(t, t.classifier_weights.where(dealt), usable_only)
 
 
-def _scoring_models(t: Tables, usable_only: bool) -> list:
+def _scoring_models(t: Tables, classifier_weights: DataFrame, usable_only: bool) -> list:
     from petaline.operators.multi_model import ScoringModel
-    from petaline.operators.sizing import require_small
 
     cols = [
         "run_id", "feature_run_id", "degree", "input_cols", "means", "stds",
         "labels", "intercepts", "weights", "min_width", "max_width", "expected_width",
     ]
-    frame = model_frame(t.runs, t.feature_models, t.classifier_weights, with_factors=False).select(*cols)
-    mf = require_small(frame, 100_000, "the model table")
+    frame = model_frame(t.runs, t.feature_models, classifier_weights, with_factors=False).select(*cols)
     out = []
-    for r in mf:
+    for r in frame.collect():
         fm = None
         if r["degree"] is not None:
             fm = FeatureModel(

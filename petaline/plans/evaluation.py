@@ -9,6 +9,8 @@ their variants concurrently, since each fit is a sequence of small jobs.
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
@@ -22,18 +24,20 @@ from petaline.functions.vectors import dense_values
 from petaline.operators import features as feat
 from petaline.operators.classify import train_l1_logistic
 from petaline.operators.evaluate import confusion, per_class_f1, summary_by_group
-from petaline.operators.multi_model import confusion_from_raw, confusion_from_stored
-from petaline.operators.sizing import broadcast_if_small
+from petaline.operators.multi_model import ScoringModel, confusion_from_raw, confusion_from_stored
 from petaline.operators.split import stratified_split
 from petaline.plans.context import (
+    MODEL_NUMBERS,
     Tables,
     default_feature_run,
     default_model_run,
     labeled_feature_rows,
+    model_groups,
     resolve_model,
     scoring_models,
 )
 from petaline.plans.jobs import evaluate_labels, stored_predictions
+from petaline.session import stored
 from petaline.sources import runs as run_reports
 from petaline.sources.models import model_frame
 
@@ -60,16 +64,32 @@ def _recorded_f1(runs: DataFrame) -> DataFrame:
     return run_reports.latest_metric(runs, "f1_score", "recorded_f1")
 
 
-def evaluate_all_classifier_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every saved classifier re-evaluated on its own feature run's rows, beside its recorded F1."""
+def _confusion_of_all(
+    t: Tables, usable_only: bool, most: int, count: Callable[[list[ScoringModel]], DataFrame]
+) -> DataFrame:
+    """Confusion counts of all saved classifiers, from one pass over the rows for each group of them.
+
+    With several groups the counts of each are stored before the next is loaded.
+    """
+    groups = model_groups(t, most)
+    if groups == 1:
+        return count(scoring_models(t, usable_only))
+    passes = [stored(count(scoring_models(t, usable_only, groups, k)), "model_counts") for k in range(groups)]
+    return functools.reduce(DataFrame.unionByName, passes)
+
+
+def evaluate_all_classifier_runs(spark: SparkSession, tables_dir: str, most: int = MODEL_NUMBERS) -> DataFrame:
+    """Every saved classifier re-evaluated on its own feature run's rows, beside its recorded F1.
+
+    Models with about ``most`` coefficients are scored in one pass.
+    """
     t = Tables(spark, tables_dir)
-    models = scoring_models(t, usable_only=False)
     rows = (
         t.feature_rows.where(F.col("class").isNotNull() & F.col("features").isNotNull())
         .dropDuplicates(["feature_run_id", "row_id"])
         .select("feature_run_id", "class", dense_values(F.col("features")).alias("x"))
     )
-    conf = confusion_from_stored(rows, models)
+    conf = _confusion_of_all(t, False, most, lambda models: confusion_from_stored(rows, models))
     summary = summary_by_group(conf, ["run_id"])
     all_runs = t.classifier_weights.select("run_id").distinct()
     params = run_reports.run_param(t.runs, "feature_run_id")
@@ -87,12 +107,14 @@ def evaluate_all_classifier_runs(spark: SparkSession, tables_dir: str) -> DataFr
     )
 
 
-def evaluate_runs_on_specimens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every saved classifier measured on all labeled, valid specimens through its own feature model."""
+def evaluate_runs_on_specimens(spark: SparkSession, tables_dir: str, most: int = MODEL_NUMBERS) -> DataFrame:
+    """Every saved classifier measured on all labeled, valid specimens through its own feature model.
+
+    Models with about ``most`` coefficients are scored in one pass.
+    """
     t = Tables(spark, tables_dir)
-    models = scoring_models(t, usable_only=True)
     rows = feat.valid_rows(t.specimens).where(F.col("class").isNotNull()).select(*MEASUREMENTS, "class")
-    conf = confusion_from_raw(rows, models, MEASUREMENTS)
+    conf = _confusion_of_all(t, True, most, lambda models: confusion_from_raw(rows, models, MEASUREMENTS))
     summary = summary_by_group(conf, ["run_id"])
     all_runs = t.classifier_weights.select("run_id").distinct()
     return all_runs.join(summary, "run_id", "left").select(
@@ -125,8 +147,8 @@ def classifier_optimality_residual(
         "run_id", "feature_run_id", "labels", "intercepts", "weights", "min_width", "max_width"
     )
     c_of = run_reports.run_param(t.runs, "C", "_c").select("run_id", F.col("_c").cast("double").alias("c"))
-    models = mf.join(c_of, "run_id", "left")
-    joined = train.join(broadcast_if_small(models), "feature_run_id")
+    models = stored(mf.join(c_of, "run_id", "left"), "models")
+    joined = train.join(models, "feature_run_id")
     matching = F.when(F.size("x") == F.col("max_width"), F.col("x")).otherwise(
         F.raise_error(F.concat(F.lit("a stored vector does not have the width of run "), "run_id"))
     )

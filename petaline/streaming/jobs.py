@@ -11,8 +11,8 @@ The scoring and validation jobs are stateless (one output row per input
 row), so micro-batch boundaries cannot change their result.  Request scoring
 drops resent copies across micro-batches with streaming deduplication on
 ``request_id``; without a watermark that state keeps every id, which is exact
-(a late original is still answered) and is held by the state store, not in
-memory.
+(a late original is still answered).  RocksDB holds it on the executors'
+disks, so it may outgrow their memory.
 
 :func:`append_to` starts a query and returns its handle (continuous with
 ``available_now=False``); the ``stream_*`` functions run a query over what is
@@ -23,6 +23,8 @@ checkpoint and picks up only new files.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from petaline.functions.models import MEASUREMENTS, with_prediction
 from petaline.operators.requests import score_requests
 from petaline.operators.validate import mark_valid
-from petaline.plans.context import ResolvedModel, Tables, default_feature_run, scoring_model
+from petaline.plans.context import ResolvedModel, Tables, default_feature_run, model_stamp, scoring_model
 from petaline.plans.feature_tables import dataset_of, features_of
 from petaline.plans.jobs import SPECIMEN_KEYS
 from petaline.plans.workspace import Workspace
@@ -204,15 +206,51 @@ def stream_materialize_features(
     return spark.read.parquet(sink)
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def answer_requests(t: Tables, ws: Workspace, source_dir: str | None = None, available_now: bool = True) -> StreamingQuery:
+    """Start answering requests with the models that the tables hold now."""
+    # A query keeps the settings of its start; the caller's session gets its own back.
+    before = t.spark.conf.get(STATE_STORE)
+    t.spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        models = model_frame(t.runs, t.feature_models, t.classifier_weights)
+        requests = _stream(t, "score_requests", source_dir).dropDuplicates(["request_id"])
+        return append_to(score_requests(requests, models), f"{ws.root}/answers", f"{ws.root}/checkpoints/answers", available_now)
+    finally:
+        t.spark.conf.set(STATE_STORE, before)
+
+
 def stream_score_requests(
     spark: SparkSession, tables_dir: str, root: str | None = None, source_dir: str | None = None
 ) -> DataFrame:
     """Answer arriving requests once each, even when a request is resent in a later micro-batch."""
+    ws = Workspace.open(spark, tables_dir, root, "stream_requests")
+    _finish(answer_requests(Tables(spark, tables_dir), ws, source_dir))
+    return spark.read.parquet(f"{ws.root}/answers")
+
+
+def serve_requests(
+    spark: SparkSession, tables_dir: str, root: str, source_dir: str, stop: threading.Event, check_seconds: float = 30.0
+) -> None:
+    """Answer requests as they arrive until ``stop`` is set, with new models soon after they are published.
+
+    A running query keeps the models that it started with.  When the files of the model tables
+    have changed, it is stopped and goes on from its checkpoint with the models of now.  A batch
+    that this interrupts is done again; no request is lost or answered twice.
+    """
     t = Tables(spark, tables_dir)
     ws = Workspace.open(spark, tables_dir, root, "stream_requests")
-    models = model_frame(t.runs, t.feature_models, t.classifier_weights)
-    stream = _stream(t, "score_requests", source_dir)
-    answers = score_requests(stream.dropDuplicates(["request_id"]), models)
-    sink = f"{ws.root}/answers"
-    _finish(append_to(answers, sink, f"{ws.root}/checkpoints/answers"))
-    return spark.read.parquet(sink)
+    while not stop.is_set():
+        published = model_stamp(t)
+        query = answer_requests(t, ws, source_dir, available_now=False)
+        try:
+            while not stop.wait(check_seconds) and query.isActive and model_stamp(t) == published:
+                pass
+        finally:
+            failed = query.exception()
+            query.stop()
+        if failed is not None:
+            raise RuntimeError(f"answering requests failed: {failed}")

@@ -65,3 +65,10 @@ def test_request_scoring_matches_literal_scoring(spark, tiny):
     joined = answered.join(literal, ["specimen_id", "loaded_at"])
     assert joined.count() >= literal.count()
     assert joined.where(F.element_at("labels", 1) != F.col("prediction")).count() == 0
+
+
+def test_models_in_several_groups_give_the_same_results(spark, tiny):
+    size = Tables(spark, tiny).classifier_weights.agg(F.sum(F.size("weights") + 1)).first()[0]
+    for evaluate in (evaluation.evaluate_runs_on_specimens, evaluation.evaluate_all_classifier_runs):
+        once, in_groups = (sorted(map(str, evaluate(spark, tiny, most).collect())) for most in (size, -(-size // 5)))
+        assert once == in_groups

@@ -1,11 +1,13 @@
 import os
+import threading
+import time
 
 from pyspark.sql import functions as F
 
 from petaline.plans.context import Tables, default_model_run, resolve_model
 from petaline.plans.jobs import score_specimens_with
 from petaline.sources.tables import read_table
-from petaline.streaming.jobs import stream_score_requests, stream_score_specimens, stream_validate_specimens
+from petaline.streaming.jobs import serve_requests, stream_score_requests, stream_score_specimens, stream_validate_specimens
 
 
 def _stage(spark, tiny, name, parts):
@@ -49,3 +51,43 @@ def test_request_copies_across_batches_answered_once(spark, tiny, scratch):
     out = stream_score_requests(spark, tiny, root=root, source_dir=source)
     assert out.count() == reqs.select("request_id").distinct().count()
     assert out.groupBy("request_id").count().where(F.col("count") > 1).count() == 0
+
+
+def test_a_model_published_while_requests_are_served_answers_the_next(spark, tiny, scratch):
+    tables, source, root = (os.path.join(scratch, name) for name in ("tables", "requests", "job"))
+    run = default_model_run(Tables(spark, tiny))
+    weights = read_table(spark, tiny, "classifier_weights")
+    for name in ("runs", "feature_models"):
+        read_table(spark, tiny, name).write.parquet(f"{tables}/{name}.parquet")
+    weights.where(F.col("run_id") != run).write.parquet(f"{tables}/classifier_weights.parquet")
+    requests = read_table(spark, tiny, "score_requests").where("size(rows) > 0").dropDuplicates(["request_id"]).limit(2)
+    first, second = spark.createDataFrame(requests.collect(), requests.schema).withColumn("model_run_id", F.lit(run)).collect()
+
+    def send(request):
+        spark.createDataFrame([request], requests.schema).write.mode("append").parquet(source)
+
+    def error_of(request):
+        for _ in range(90):
+            if os.path.exists(f"{root}/answers/_spark_metadata"):
+                found = spark.read.schema("request_id bigint, error string").parquet(f"{root}/answers")
+                found = found.where(F.col("request_id") == request.request_id).collect()
+                if found:
+                    assert len(found) == 1
+                    return found[0].error
+            time.sleep(1)
+        raise AssertionError("no answer")
+
+    send(first)
+    stop = threading.Event()
+    server = threading.Thread(target=serve_requests, args=(spark, tables, root, source, stop, 1.0))
+    server.start()
+    try:
+        assert error_of(first) == "unknown_model"
+        weights.where(F.col("run_id") == run).write.mode("append").parquet(f"{tables}/classifier_weights.parquet")
+        time.sleep(3)
+        send(second)
+        assert error_of(second) != "unknown_model"
+        assert error_of(first) == "unknown_model"
+    finally:
+        stop.set()
+        server.join()
