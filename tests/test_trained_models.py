@@ -1,6 +1,13 @@
 """Jobs that use what earlier jobs of the same workspace wrote."""
 
+import pytest
+from pyspark.sql import functions as F
+
+from petaline.functions.models import LinearClassifier
+from petaline.functions.vectors import dense_values
+from petaline.operators.classify import objective_value
 from petaline.plans import inspect, jobs
+from petaline.plans.context import Tables, default_feature_run, labeled_feature_rows
 from petaline.plans.workspace import Workspace
 from petaline.sources.datasets import read_dataset
 from petaline.streaming import jobs as streaming
@@ -31,3 +38,12 @@ def test_invalid_specimens_are_quarantined(spark, tiny, scratch):
     assert quarantined.count() > 0
     assert quarantined.select(*invalid.columns).exceptAll(invalid).isEmpty()
     assert invalid.exceptAll(quarantined.select(*invalid.columns)).isEmpty()
+
+
+def test_coefficients_are_those_of_the_stored_feature_rows(spark, tiny):
+    found = jobs.train_logistic_l1(spark, tiny).orderBy("label").collect()
+    t = Tables(spark, tiny)
+    rows = labeled_feature_rows(t, default_feature_run(t)).select("class", dense_values(F.col("features")).alias("x"))
+    assert [r.label for r in found] == sorted(r[0] for r in rows.select("class").distinct().collect())
+    model = LinearClassifier(*(tuple(column) for column in zip(*[(r.label, r.intercept, tuple(r.weights)) for r in found])))
+    assert found[0].objective == pytest.approx(objective_value(rows, model, "x", "class", 0.1), rel=1e-9)
