@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from petaline.operators.classify import objective_value, predict_with_spark_model, train_l1_logistic
+from petaline.operators import newton
 from petaline.operators.newton import kkt_residual
 
 
@@ -65,3 +66,39 @@ def test_rejects_null_labels(spark):
     df = spark.createDataFrame([([1.0], None), ([2.0], "a")], "x array<double>, class string")
     with pytest.raises(ValueError):
         train_l1_logistic(df, "x", "class")
+
+
+def _far_out(spark, n=1500):
+    """Cubic features with some rows entered at ten times their size."""
+    rng = np.random.default_rng(4)
+    z = rng.normal(size=(n, 2)) * np.where(rng.random(n) < 0.02, 10.0, 1.0)[:, None]
+    names = np.array(["a", "b", "c", "d"])[(z[:, 0] + rng.normal(size=n) > 0) + 2 * (z[:, 1] + rng.normal(size=n) > 0)]
+    x = np.column_stack([z, z**2, z**3, z[:, 0] * z[:, 1]])
+    rows = [(i, str(names[i]), x[i].tolist()) for i in range(n)]
+    return spark.createDataFrame(rows, "row_id bigint, class string, x array<double>").repartition(3), rows
+
+
+def test_rows_far_out_take_few_iterations(spark):
+    df, rows = _far_out(spark)
+    res = train_l1_logistic(df, "x", "class", C=0.1)
+    assert res.converged and _numpy_residual(rows, res.classifier, 0.1) < 1e-5
+    assert res.n_iter <= 40
+
+
+def test_a_start_from_samples_ends_at_the_optimum_of_all_rows(spark, monkeypatch):
+    df, rows = _far_out(spark)
+    direct = train_l1_logistic(df, "x", "class", C=0.1)
+    monkeypatch.setattr(newton, "FIRST_SAMPLE", 40)
+    found = train_l1_logistic(df, "x", "class", C=0.1)
+    assert found.n_iter != direct.n_iter and _numpy_residual(rows, found.classifier, 0.1) < 1e-5
+    assert found.objective == pytest.approx(direct.objective, rel=1e-9)
+
+
+def test_executors_add_up_hessians(spark):
+    blocks = spark.sparkContext.parallelize(range(40), 40)
+    collected = []
+    reduce = type(blocks).reduce
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(type(blocks), "reduce", lambda self, f: (collected.append(self.getNumPartitions()), reduce(self, f))[1])
+        assert newton._total(blocks, lambda b: (b, 1), small=False) == (780, 40)
+    assert collected == [1]
