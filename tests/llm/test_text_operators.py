@@ -247,10 +247,17 @@ def test_shared_passages_go_and_copies_leave_no_rest(spark):
     texts[7] = texts[2] + " end"
     rows = [(k, t, "en", "a", len(t)) for k, t in texts.items()]
     table = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
-    found = {r.doc_id: r.text for r in corpus_pipeline.drop_repeated_lines(spark, table, "").collect()}
+    single = corpus_pipeline.keep_one_of_each_class(spark, table, "")
+    assert {r.doc_id: r.text for r in single.collect()} == {k: texts[k] for k in own}
+    found = {r.doc_id: r.text for r in corpus_pipeline.drop_repeated_lines(spark, single, "").collect()}
     assert found == {0: texts[0], **{k: "\n".join(own[k]) for k in (1, 2, 3)}}
 
 
+def test_copies_go_before_repeated_lines():
+    stages = [stage for _, stage in corpus_pipeline.STAGES]
+    assert stages.index(corpus_pipeline.keep_one_of_each_class) < stages.index(corpus_pipeline.drop_repeated_lines)
+
+
 def test_packing_loses_nothing(spark, docs):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
