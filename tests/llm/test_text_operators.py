@@ -258,6 +258,15 @@ def test_copies_go_before_repeated_lines():
     assert stages.index(corpus_pipeline.keep_one_of_each_class) < stages.index(corpus_pipeline.drop_repeated_lines)
 
 
+def test_one_empty_document_is_left_when_lines_are_gone(spark):
+    lines = [some_text(300 + k, 12) for k in range(6)]
+    texts = ["\n".join(lines[:3]), "\n".join(lines[3:]), f"{lines[0]}\n{lines[3]}", f"{lines[1]}\n{lines[4]}"]
+    rows = [(k, t, "en", "a", len(t)) for k, t in enumerate(texts)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    found = {r.doc_id: r.text for r in corpus_pipeline.drop_repeated_lines(spark, table, "").collect()}
+    assert found == {0: texts[0], 1: texts[1], 2: ""}
+
+
 def test_packing_loses_nothing(spark, docs):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
