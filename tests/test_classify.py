@@ -102,3 +102,19 @@ def test_executors_add_up_hessians(spark):
         patch.setattr(type(blocks), "reduce", lambda self, f: (collected.append(self.getNumPartitions()), reduce(self, f))[1])
         assert newton._total(blocks, lambda b: (b, 1), small=False) == (780, 40)
     assert collected == [1]
+
+
+def test_quadratic_model_is_solved_where_signs_alone_do_not_end(monkeypatch):
+    rng = np.random.default_rng(0)
+    n = 150
+    # Features made up to be nearly dependent.
+    x = (rng.normal(size=(60, 12)) @ rng.normal(size=(12, n)) + 0.03 * rng.normal(size=(60, n))) / 1000
+    h, start, penalized = x.T @ x, np.zeros(n), np.arange(n) > 0
+    h[np.diag_indices(n)] *= 1 + 1e-6
+    g = x.T @ rng.normal(size=60) * 3000
+    before = newton._sub_residual(g, 0.0 * g, start, penalized)
+    monkeypatch.setattr(newton, "UNSOLVED", 1e-4)
+    found = newton._by_signs(g, h, start, start, penalized, 1e-6 * before)
+    assert newton._sub_residual(g, h @ (found - start), found, penalized) > 5e-3 * before
+    d, hd = newton._solve_quadratic(g, h, start, penalized, 1e-6 * before)
+    assert newton._sub_residual(g, hd, start + d, penalized) < 1e-5 * before
