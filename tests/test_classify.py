@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from petaline.operators.classify import objective_value, predict_with_spark_model, train_l1_logistic
@@ -118,3 +119,20 @@ def test_quadratic_model_is_solved_where_signs_alone_do_not_end(monkeypatch):
     assert newton._sub_residual(g, h @ (found - start), found, penalized) > 5e-3 * before
     d, hd = newton._solve_quadratic(g, h, start, penalized, 1e-6 * before)
     assert newton._sub_residual(g, hd, start + d, penalized) < 1e-5 * before
+
+
+def test_the_driver_gets_no_more_than_the_size_of_the_weights(spark, monkeypatch):
+    df, rows = _far_out(spark)
+    monkeypatch.setattr(newton, "DIRECT_BYTES", 0)
+    sizes, reduce = [], RDD.reduce
+
+    def measured(self, f):
+        found = reduce(self, f)
+        sizes.append(sum(np.size(part) for part in found))
+        return found
+
+    monkeypatch.setattr(RDD, "reduce", measured)
+    res = train_l1_logistic(df, "x", "class", C=0.1)
+    assert _numpy_residual(rows, res.classifier, 0.1) < 1e-5
+    # Four labels with seven weights and an intercept each, besides the length of a step and the objective.
+    assert len(sizes) > res.n_iter and max(sizes) <= 4 * 8 + 2
