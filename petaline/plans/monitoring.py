@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from petaline.functions.labels import species_of
 from petaline.functions.models import argmax_label, probabilities, with_scores
-from petaline.operators.evaluate import confusion, summary_by_group
+from petaline.operators.evaluate import summary_by_group
 from petaline.operators.features import valid_rows
 from petaline.operators.medians import exact_medians
 from petaline.plans.context import Tables, best_recorded_run, feature_run_of, scoring_model
 from petaline.plans.serving import score_request_batches
+from petaline.session import stored
 from petaline.sources.models import feature_model_from_table
 
 
@@ -88,6 +89,15 @@ def evaluate_served_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     served = answers.select("request_id", "model_run_id", F.posexplode("labels").alias("place", "prediction"))
     served = served.withColumn("row_no", F.col("place").cast("bigint") + 1)
     known = served.join(confirmed_species(Tables(spark, tables_dir).read("request_labels")), ["request_id", "row_no"])
-    requests = known.groupBy("model_run_id").agg(F.count_distinct("request_id").alias("requests"))
-    summary = summary_by_group(confusion(known, "species", "prediction", ["model_run_id"]), ["model_run_id"])
+    pairs = known.groupBy("model_run_id", "request_id", "species", "prediction").agg(F.count("*").alias("rows"))
+    one = F.row_number().over(Window.partitionBy("model_run_id", "request_id").orderBy("species", "prediction")) == 1
+    # Few rows, stored because both results need them and scoring is the bulk of the work.
+    counts = stored(
+        pairs.withColumn("request", one.cast("bigint"))
+        .groupBy("model_run_id", F.col("species").alias("true_label"), F.col("prediction").alias("predicted_label"))
+        .agg(F.sum("rows").alias("rows"), F.sum("request").alias("requests")),
+        "served",
+    )
+    requests = counts.groupBy("model_run_id").agg(F.sum("requests").alias("requests"))
+    summary = summary_by_group(counts, ["model_run_id"])
     return requests.join(summary, "model_run_id").select("model_run_id", "requests", "rows", "accuracy", "macro_f1")

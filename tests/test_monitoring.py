@@ -93,3 +93,9 @@ def test_served_answers_against_confirmations(spark, data_root, folder):
         r = found[run]
         assert (r.requests, r.rows) == (len({i for i, _, _ in rows}), len(rows))
         assert (r.accuracy, r.macro_f1) == pytest.approx((sum(s == p for _, s, p in rows) / len(rows), statistics.fmean(f1)))
+
+
+def test_served_requests_are_scored_once(spark, tiny):
+    """The result is made from stored counts, so reading it scores nothing again."""
+    files = monitoring.evaluate_served_requests(spark, tiny).inputFiles()
+    assert files and not any("score_requests" in f for f in files)
