@@ -47,3 +47,13 @@ def test_coefficients_are_those_of_the_stored_feature_rows(spark, tiny):
     assert [r.label for r in found] == sorted(r[0] for r in rows.select("class").distinct().collect())
     model = LinearClassifier(*(tuple(column) for column in zip(*[(r.label, r.intercept, tuple(r.weights)) for r in found])))
     assert found[0].objective == pytest.approx(objective_value(rows, model, "x", "class", 0.1), rel=1e-9)
+
+
+def test_stored_features_are_scored_once(spark, capsys):
+    clf = LinearClassifier(("a", "b", "c"), (0.0, 0.0, -1.0), ((0.8125, 0.0), (0.0, 0.5), (0.0, 0.5)))
+    vectors = [[2.0, 1.0], [1.0, 4.0], [0.0, 0.0], None]
+    rows = spark.createDataFrame([(k, v) for k, v in enumerate(vectors)], "id int, features array<double>")
+    scored = jobs.stored_predictions(rows, clf, F.col("features"))
+    assert dict(scored.select("id", "prediction").collect()) == {0: "a", 1: "b", 2: "a", 3: None}
+    scored.select("id", "prediction").explain()
+    assert capsys.readouterr().out.count("0.8125") == 1
